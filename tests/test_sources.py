@@ -54,3 +54,21 @@ def test_replay_statements(spark):
     )
     assert got["P2"] == "UPDATE t SET qty = NULL, seen = NULL WHERE part_no = 'P2' AND loc_sid = 2"
     assert got["P3"] == "DELETE FROM t WHERE part_no = 'P3' AND loc_sid = 3"
+
+
+def test_jdbc_merge_statements_and_read_options(spark):
+    import pytest
+
+    from snapsync.sources.jdbc import JdbcSource, merge_statements, read_snapshot
+
+    stmts = merge_statements("onhand", "onhand_changes", ["part_no", "loc_sid"], ["part_no", "loc_sid", "qty"])
+    assert stmts[0].startswith("DELETE FROM onhand t WHERE EXISTS")
+    assert "t.part_no = s.part_no AND t.loc_sid = s.loc_sid" in stmts[0]
+    assert stmts[1] == (
+        "INSERT INTO onhand (part_no, loc_sid, qty) SELECT part_no, loc_sid, qty FROM onhand_changes "
+        "WHERE action IN ('INS', 'UPD')"
+    )
+    with pytest.raises(ValueError):
+        read_snapshot(spark, JdbcSource(url="jdbc:none:x"))
+    with pytest.raises(ValueError):
+        read_snapshot(spark, JdbcSource(url="jdbc:none:x", table="t", partition_column="id"))
