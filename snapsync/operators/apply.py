@@ -1,8 +1,11 @@
 """Applying a change set to a master table by key.
 
-Both forms are one full outer join of the master with the change set on the
-key, so the master is read once and each key is decided in one place. The
-result is a complete new master, written by the caller as a new version
+A change set at most ``BROADCAST_ROW_LIMIT`` rows (checked) is broadcast: the
+master is scanned once with a left join against it, so the master is never
+shuffled, and a second scan of the master's key columns finds which inserted
+keys already have a stored row. A larger change set meets the master in one
+full outer join on the key. Either way each key is decided in one place, and
+the result is a complete new master, written by the caller as a new version
 instead of over the table being read.
 """
 
@@ -14,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapsync.operators.prepare import BROADCAST_ROW_LIMIT
 from snapsync.spec import DEL, INS, UPD
 
 
@@ -32,6 +36,7 @@ def apply_changes(
     soft_delete: str | None = None,
     codes: Mapping[str, str] | None = None,
     on_change: Mapping[str, Column] | None = None,
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """New master after applying ``changes``; columns as in ``target``.
 
@@ -49,6 +54,8 @@ def apply_changes(
     """
     codes = dict(codes or {INS: "A", UPD: "C", DEL: "D"})
     on_change = dict(on_change or {})
+    if max_broadcast_rows and changes.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return _apply_broadcast(target, changes, keys, action, soft_delete, codes, on_change)
     j = _joined(target, changes, keys)
     act = F.col(f"__c_{action}")
     written = act.isin(INS, UPD)
@@ -74,3 +81,58 @@ def apply_changes(
         # A DEL without a stored row has nothing to keep as a tombstone.
         out = out.filter(~((F.col("__act") == DEL) & reduce(lambda a, b: a & b, [F.col(k).isNull() for k in keys])))
     return out.drop("__act")
+
+
+def _apply_broadcast(
+    target: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    action: str,
+    soft_delete: str | None,
+    codes: Mapping[str, str],
+    on_change: Mapping[str, Column],
+) -> DataFrame:
+    """``apply_changes`` for a small change set: no shuffle of the master."""
+    keys = list(keys)
+    c = F.broadcast(changes.select(*[F.col(x).alias(f"__c_{x}") for x in changes.columns]))
+    cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"__c_{k}") for k in keys])
+    j = target.join(c, cond, "left")
+    act = F.col(f"__c_{action}")
+    written = act.isin(INS, UPD)
+
+    def value(col: str) -> Column:
+        if col == soft_delete:
+            return (
+                F.when(act == INS, F.lit(codes[INS]))
+                .when(act == UPD, F.lit(codes[UPD]))
+                .when(act == DEL, F.lit(codes[DEL]))
+                .otherwise(F.col(col))
+            )
+        if col in changes.columns:
+            return F.when(written, F.col(f"__c_{col}")).otherwise(F.col(col))
+        if col in on_change:
+            return F.when(written, on_change[col]).otherwise(F.col(col))
+        return F.col(col)
+
+    stored = j.select(*[value(x).alias(x) for x in target.columns], act.alias("__act"))
+    if soft_delete is None:
+        stored = stored.filter(F.col("__act").isNull() | (F.col("__act") != DEL))
+    stored = stored.drop("__act")
+
+    # Written changes whose key has no stored row become new rows.
+    fresh_changes = changes.filter(F.col(action).isin(INS, UPD))
+    matched = target.select(*keys).join(F.broadcast(fresh_changes.select(*keys)), keys, "left_semi")
+    fresh = fresh_changes.join(F.broadcast(matched.distinct()), keys, "left_anti")
+    types = {f.name: f.dataType for f in target.schema.fields}
+
+    def new_value(col: str) -> Column:
+        if col == soft_delete:
+            return F.when(F.col(action) == INS, F.lit(codes[INS])).otherwise(F.lit(codes[UPD]))
+        if col in changes.columns:
+            return F.col(col)
+        if col in on_change:
+            return on_change[col]
+        return F.lit(None)
+
+    added = fresh.select(*[new_value(x).cast(types[x]).alias(x) for x in target.columns])
+    return stored.unionByName(added)

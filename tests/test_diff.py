@@ -175,8 +175,19 @@ def test_soft_delete_revives_returning_key(spark):
     changes = spark.createDataFrame(
         [("INS", "b", 5), ("DEL", "c", 3)], "action string, k string, v int"
     )
-    out = sorted(tuple(r) for r in apply_ops.apply_changes(master, changes, ["k"], soft_delete="action_code").collect())
-    assert out == [("a", 1, "A"), ("b", 5, "A"), ("c", 3, "D")]
+    for bound in (100, 0):
+        applied = apply_ops.apply_changes(master, changes, ["k"], soft_delete="action_code", max_broadcast_rows=bound)
+        assert sorted(tuple(r) for r in applied.collect()) == [("a", 1, "A"), ("b", 5, "A"), ("c", 3, "D")]
+
+
+def test_small_change_set_does_not_shuffle_the_master(spark):
+    master = spark.range(1000).selectExpr("id AS k", "id * 2 AS v")
+    changes = spark.createDataFrame([("UPD", 3, 7), ("INS", 5000, 1)], "action string, k bigint, v bigint")
+    out = apply_ops.apply_changes(master, changes, ["k"])
+    text = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text
+    got = {r["k"]: r["v"] for r in out.collect()}
+    assert len(got) == 1001 and got[3] == 7 and got[5000] == 1
 
 
 # Laws over random small snapshots: key 0-7, two nullable body columns.
@@ -204,7 +215,8 @@ def test_diff_laws(spark, old, new):
     flip = {"INS": "DEL", "DEL": "INS"}
     assert {(flip[r[0]], r[1:]) for r in changes if r[0] != "UPD"} == swapped
     assert d.diff(n, n, spec).count() == 0
-    applied = apply_ops.apply_changes(o, d.diff(o, n, spec), ["k"])
-    assert sorted(tuple(r) for r in applied.collect()) == sorted(new)
+    for bound in (100, 0):
+        applied = apply_ops.apply_changes(o, d.diff(o, n, spec), ["k"], max_broadcast_rows=bound)
+        assert sorted(tuple(r) for r in applied.collect()) == sorted(new)
     parts = d.inserts(o, n, spec).count() + d.deletes(o, n, spec).count() + d.updates(o, n, spec).count()
     assert parts == len(changes)
