@@ -22,7 +22,7 @@ from snapsync.session import run_dir
 from snapsync.sources import replay
 from snapsync.sources.schemas import PART_COLUMNS
 from snapsync.sources.tables import read_table, write_version
-from snapsync.spec import DiffSpec
+from snapsync.spec import DEL, INS, UPD, DiffSpec
 
 KEY = ("part_no",)
 COLUMNS = [name for name, _ in PART_COLUMNS]
@@ -379,8 +379,18 @@ def spo_part_feed(spark: SparkSession, data_dir: str, work: str, as_of=None, bat
 
 
 def spo_part_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the downstream part feed in a fresh run folder; return its stamped rows."""
-    export = spo_part_feed(spark, data_dir, run_dir(spark, "spo_part_feed"))
+    """Run the downstream part feed in a fresh run folder; return its stamped rows.
+
+    The run's counts (inserted, updated, end-dated) are written beside the file.
+    """
+    work = run_dir(spark, "spo_part_feed")
+    export = spo_part_feed(spark, data_dir, work)
+    c = F.col("counted_as")
+    export.rows.agg(
+        F.count_if(c == INS).alias("inserted"),
+        F.count_if(c == UPD).alias("updated"),
+        F.count_if(c == DEL).alias("end_dated"),
+    ).write.parquet(f"{work}/counts")
     return export.rows.select(*FEED_COLUMNS)
 
 
