@@ -566,3 +566,72 @@ JOIN part_master p ON m.part_no = p.part_no
 JOIN site_loc s ON m.loc_sid = s.loc_sid
 WHERE m.action_code <> 'D' AND p.action_code <> 'D' AND s.action_code <> 'D'
 """
+
+
+LOCATION_KEYS = ("part_no", "spo_location")
+LOCATION_SPEC = DiffSpec(keys=LOCATION_KEYS, compare=("qty_on_hand",))
+
+
+def _by_location(rows: DataFrame, sites: DataFrame, qty: str, prefixes=None) -> DataFrame:
+    """Rows mapped to their planning location (unmapped dropped) and summed per part and location."""
+    if prefixes:
+        sites = p.with_prefix(sites, "spo_location", prefixes)
+    located = p.lookup(rows, sites, on="loc_sid", key="loc_sid", value="spo_location", as_="spo_location")
+    return p.summarize(located, LOCATION_KEYS, {"qty_on_hand": qty})
+
+
+def location_changes(spark: SparkSession, data_dir: str, prefixes=None) -> DataFrame:
+    """On-hand changes at the planning-location grain, labelled with the master codes A, C and D.
+
+    Old: the live on-hand master rolled up to (part_no, spo_location). New: the
+    live staged detail rolled up the same way. Both roll-ups aggregate before
+    the join, so the diff moves one row per part and location.
+    """
+    detail = read_table(spark, data_dir, "onhand_detail")
+    master = read_table(spark, data_dir, "onhand_master")
+    sites = read_table(spark, data_dir, "site_loc")
+    old = _by_location(p.live(master), sites, "sum_inv_qty", prefixes)
+    new = _by_location(live_detail(detail), sites, "inv_qty", prefixes)
+    changes = relabel(d.diff(old, new, LOCATION_SPEC))
+    return changes.select(*LOCATION_KEYS, "qty_on_hand", "action_code")
+
+
+def onhand_location_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which on-hand balances per part and planning location change, coded A, C or D."""
+    return location_changes(spark, data_dir)
+
+
+def repair_onhand_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location-grain on-hand sync restricted to repair locations (codes starting R or II)."""
+    out = location_changes(spark, data_dir, REPAIR_PREFIXES)
+    return out.select("part_no", F.col("spo_location").alias("site_location"), "qty_on_hand", "action_code")
+
+
+def _location_changes_sql(prefix_filter: str = "") -> str:
+    return f"""
+WITH o AS (
+  SELECT m.part_no, s.spo_location, SUM(m.sum_inv_qty) AS qty_on_hand
+  FROM onhand_master m JOIN site_loc s ON m.loc_sid = s.loc_sid
+  WHERE m.action_code <> 'D' AND s.spo_location IS NOT NULL {prefix_filter}
+  GROUP BY m.part_no, s.spo_location),
+n AS (
+  SELECT d.part_no, s.spo_location, SUM(d.inv_qty) AS qty_on_hand
+  FROM onhand_detail d JOIN site_loc s ON d.loc_sid = s.loc_sid
+  WHERE d.action_code <> 'D' AND s.spo_location IS NOT NULL {prefix_filter}
+  GROUP BY d.part_no, s.spo_location)
+SELECT COALESCE(n.part_no, o.part_no) AS part_no,
+       COALESCE(n.spo_location, o.spo_location) AS spo_location,
+       CASE WHEN n.part_no IS NULL THEN o.qty_on_hand ELSE n.qty_on_hand END AS qty_on_hand,
+       CASE WHEN n.part_no IS NULL THEN 'D' WHEN o.part_no IS NULL THEN 'A' ELSE 'C' END AS action_code
+FROM o FULL OUTER JOIN n ON o.part_no = n.part_no AND o.spo_location = n.spo_location
+WHERE n.part_no IS NULL OR o.part_no IS NULL OR o.qty_on_hand IS DISTINCT FROM n.qty_on_hand
+"""
+
+
+# Reference SQL of the location-grain on-hand sync.
+ONHAND_LOCATION_SYNC_SQL = _location_changes_sql()
+# Reference SQL of the repair-location on-hand sync.
+REPAIR_ONHAND_SYNC_SQL = f"""
+SELECT part_no, spo_location AS site_location, qty_on_hand, action_code
+FROM ({_location_changes_sql("AND (s.spo_location LIKE 'R%' OR s.spo_location LIKE 'II%')")})
+"""
