@@ -1,6 +1,6 @@
 """Applying a change set to a master table by key.
 
-A change set at most ``BROADCAST_ROW_LIMIT`` rows (checked) is broadcast: the
+A change set of at most ``CHANGES_BROADCAST_ROWS`` rows (checked) is broadcast: the
 master is scanned once with a left join against it, so the master is never
 shuffled, and a second scan of the master's key columns finds which inserted
 keys already have a stored row. A larger change set meets the master in one
@@ -17,9 +17,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapsync.operators.prepare import BROADCAST_ROW_LIMIT
 from snapsync.spec import DEL, INS, UPD
 
+# Largest change set (in rows) applied with a broadcast join; a daily change
+# set is usually far below it, while the master it meets may be very large.
+CHANGES_BROADCAST_ROWS = 1_000_000
+
 
 def _joined(target: DataFrame, changes: DataFrame, keys: Sequence[str]):
     t = target.select(*[F.col(c).alias(f"__t_{c}") for c in target.columns], F.lit(True).alias("__t_in"))
@@ -36,7 +39,7 @@ def apply_changes(
     soft_delete: str | None = None,
     codes: Mapping[str, str] | None = None,
     on_change: Mapping[str, Column] | None = None,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_rows: int = CHANGES_BROADCAST_ROWS,
 ) -> DataFrame:
     """New master after applying ``changes``; columns as in ``target``.
 

@@ -220,3 +220,5 @@ def test_diff_laws(spark, old, new):
         assert sorted(tuple(r) for r in applied.collect()) == sorted(new)
     parts = d.inserts(o, n, spec).count() + d.deletes(o, n, spec).count() + d.updates(o, n, spec).count()
     assert parts == len(changes)
+    shuffled = d.diff(o.repartition(3).orderBy(F.desc("k")), n.repartition(2), spec)
+    assert sorted((tuple(r) for r in shuffled.collect()), key=repr) == _brute(old, new)
