@@ -82,11 +82,6 @@ def next_batch(batch_log: DataFrame, batch: int | None = None) -> DataFrame:
     )
 
 
-def stamp_batch(changes: DataFrame, batch_row: DataFrame, col: str = "batch") -> DataFrame:
-    """Stamp every change with the batch of a one-row batch frame (broadcast join)."""
-    return changes.crossJoin(F.broadcast(batch_row.select(F.col("batch").alias(col))))
-
-
 def manifest_row(batch_row: DataFrame, interface: str, mode: str = "Overlay") -> DataFrame:
     """The manifest row that records a complete export of one batch."""
     return batch_row.select(

@@ -122,23 +122,25 @@ def nonzero_groups(df: DataFrame, by: Sequence[str], qty: str, where: Column) ->
     return df.join(sums, cond, "left_semi")
 
 
-def parameter(params: DataFrame, name: str, name_col: str = "name", value_col: str = "value") -> DataFrame:
-    """One-row frame holding the named parameter's value; fails at run time if missing or NULL."""
-    vals = params.filter(F.col(name_col) == F.lit(name)).agg(
-        F.count(F.lit(1)).alias("__n"), F.max(F.col(value_col)).alias("__v")
-    )
-    checked = F.when(
-        (F.col("__n") == 1) & F.col("__v").isNotNull(), F.col("__v")
-    ).otherwise(F.raise_error(F.lit(f"parameter {name} is missing, repeated or NULL")))
-    return vals.select(checked.alias(name.lower()))
-
-
-def with_parameter(df: DataFrame, params: DataFrame, name: str, as_: str | None = None) -> DataFrame:
-    """Attach a named scalar parameter to every row (a one-row broadcast join)."""
-    p = parameter(params, name)
-    if as_:
-        p = p.withColumnRenamed(name.lower(), as_)
-    return df.crossJoin(F.broadcast(p))
+def parameter_value(params: DataFrame, name: str, name_col: str = "name", value_col: str = "value"):
+    """The named parameter's value, read once on the driver.
+
+    Raises if the name is missing, repeated or holds NULL, so a job never runs
+    with a silently defaulted setting.
+    """
+    row = params.filter(F.col(name_col) == F.lit(name)).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.col(value_col)).alias("v")
+    ).first()
+    if row["n"] != 1 or row["v"] is None:
+        raise ValueError(f"parameter {name} is missing, repeated or NULL")
+    return row["v"]
+
+
+def with_parameter(df: DataFrame, params: DataFrame, name: str, as_: str | None = None, value_col: str = "value") -> DataFrame:
+    """Attach a named scalar parameter to every row as a typed literal."""
+    value = parameter_value(params, name, value_col=value_col)
+    dtype = params.schema[value_col].dataType
+    return df.withColumn(as_ or name.lower(), F.lit(value).cast(dtype))
 
 
 def summarize(df: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:

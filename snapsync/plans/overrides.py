@@ -260,13 +260,13 @@ def feed_side(rows: DataFrame) -> DataFrame:
     return p.nonzero_groups(rows, ("part", "location"), "quantity", F.col("override_type").isin(list(FIXED_TYPES)))
 
 
-def feed_changes(old: DataFrame, new: DataFrame, cap: DataFrame) -> DataFrame:
+def feed_changes(old: DataFrame, new: DataFrame, cap: int) -> DataFrame:
     """Override feed rows before stamping: diff, cap every action, default the user.
 
     Keeps ``capped`` and ``defaulted_user`` flags for the run report.
     """
     changes = d.diff(feed_side(old), feed_side(new), SPEC)
-    capped = clamp(changes.crossJoin(F.broadcast(cap)), "quantity", F.col("max_override_value"))
+    capped = clamp(changes, "quantity", F.lit(cap).cast("int"))
     flagged = capped.withColumn("defaulted_user", F.col("override_user").isNull())
     shaped = with_defaults(flagged, {"override_user": DEFAULT_USER})
     return shaped.select(*FEED_COLUMNS[:-1], "capped", "defaulted_user")
@@ -287,9 +287,7 @@ def run_override_feed(spark: SparkSession, data_dir: str, work: str, old: DataFr
     old_side, new_side = sides(spark, data_dir)
     if old is not None:
         old_side = old
-    cap = p.parameter(read_table(spark, data_dir, "job_param"), CAP_PARAMETER).withColumnRenamed(
-        CAP_PARAMETER.lower(), "max_override_value"
-    )
+    cap = p.parameter_value(read_table(spark, data_dir, "job_param"), CAP_PARAMETER)
     rows = feed_changes(old_side, new_side, cap)
     log = batch_log if batch_log is not None else read_table(spark, data_dir, "batch_log")
     export = export_changes(spark, rows, list(FEED_COLUMNS), log, INTERFACE, work)
