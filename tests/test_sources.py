@@ -72,3 +72,40 @@ def test_jdbc_merge_statements_and_read_options(spark):
         read_snapshot(spark, JdbcSource(url="jdbc:none:x"))
     with pytest.raises(ValueError):
         read_snapshot(spark, JdbcSource(url="jdbc:none:x", table="t", partition_column="id"))
+
+
+def test_change_file_round_trips(spark):
+    import csv
+
+    schema = "part string, location string, quantity int, begin_date date"
+    # Invented values with a quote, a comma, an apostrophe and padding.
+    rows = [('P"1, x', " L1 ", 5, dt.date(2026, 3, 7)), ("O'Neil", "L2", None, None)]
+    df = spark.createDataFrame(rows, schema)
+    lines = [r["line"] for r in render_lines(df, df.columns, "dd-MMM-yyyy").collect()]
+    parsed = [next(csv.reader([line], skipinitialspace=True)) for line in lines]
+    assert parsed == [['P"1, x', " L1 ", "5", "07-Mar-2026"], ["O'Neil", "L2", "null", ""]]
+
+
+def test_replay_script_replays_to_the_applied_master(spark):
+    import duckdb
+
+    from snapsync.operators import apply as apply_ops
+    from snapsync.operators import diff as d
+    from snapsync.spec import DiffSpec
+
+    schema = "part_no string, loc_sid bigint, qty double, seen date"
+    # Invented rows with apostrophes and NULLs.
+    old = [("O'Neil", 1, 2.0, dt.date(2026, 1, 2)), ("P2", 2, None, None), ("P3", 3, 1.0, None)]
+    new = [("O'Neil", 1, 2.5, dt.date(2026, 1, 3)), ("P2", 2, None, None), ("P'4", 4, 7.0, dt.date(2026, 5, 1))]
+    o, n = spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)
+    spec = DiffSpec(keys=("part_no", "loc_sid"))
+    changes = d.diff(o, n, spec)
+    statements = [r["statement"] for r in replay.to_statements(changes, "t", spec.keys).collect()]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (part_no VARCHAR, loc_sid BIGINT, qty DOUBLE, seen DATE)")
+    con.executemany("INSERT INTO t VALUES (?, ?, ?, ?)", old)
+    for stmt in statements:
+        con.execute(stmt)
+    replayed = sorted(con.execute("SELECT * FROM t").fetchall(), key=repr)
+    applied = sorted((tuple(r) for r in apply_ops.apply_changes(o, changes, list(spec.keys)).collect()), key=repr)
+    assert replayed == applied == sorted(new, key=repr)
