@@ -572,7 +572,7 @@ LOCATION_KEYS = ("part_no", "spo_location")
 LOCATION_SPEC = DiffSpec(keys=LOCATION_KEYS, compare=("qty_on_hand",))
 
 
-def _by_location(rows: DataFrame, sites: DataFrame, qty: str, prefixes=None) -> DataFrame:
+def by_location(rows: DataFrame, sites: DataFrame, qty: str, prefixes=None) -> DataFrame:
     """Rows mapped to their planning location (unmapped dropped) and summed per part and location."""
     if prefixes:
         sites = p.with_prefix(sites, "spo_location", prefixes)
@@ -590,8 +590,8 @@ def location_changes(spark: SparkSession, data_dir: str, prefixes=None) -> DataF
     detail = read_table(spark, data_dir, "onhand_detail")
     master = read_table(spark, data_dir, "onhand_master")
     sites = read_table(spark, data_dir, "site_loc")
-    old = _by_location(p.live(master), sites, "sum_inv_qty", prefixes)
-    new = _by_location(live_detail(detail), sites, "inv_qty", prefixes)
+    old = by_location(p.live(master), sites, "sum_inv_qty", prefixes)
+    new = by_location(live_detail(detail), sites, "inv_qty", prefixes)
     changes = relabel(d.diff(old, new, LOCATION_SPEC))
     return changes.select(*LOCATION_KEYS, "qty_on_hand", "action_code")
 
