@@ -41,16 +41,17 @@ def _batch_writer(sink: str):
 
 
 def start_running_sums(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:
     """Emit each batch's updated sums to ``sink``, one folder per batch."""
     writer = (
         running_sums(detail_stream(spark, landing))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .queryName("onhand_running_sums")
         .foreachBatch(_batch_writer(sink))
     )
+    if name:
+        writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -49,13 +49,17 @@ def start_reconcile(
     checkpoint: str,
     window: str = DEFAULT_WINDOW,
     available_now: bool = True,
+    name: str | None = None,
 ) -> StreamingQuery:
-    """Run the reconciliation from a landing folder into a sink table."""
-    return r.start_append(reconcile(feed_stream(spark, landing), window), sink, checkpoint, available_now, "transit_reconcile")
+    """Run the reconciliation from a landing folder into a sink table.
+
+    ``name`` labels the query; active queries of one session need distinct names.
+    """
+    return r.start_append(reconcile(feed_stream(spark, landing), window), sink, checkpoint, available_now, name)
 
 
 def start_dedupe(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:
     """Write the feed without redeliveries into a sink table."""
-    return r.start_append(deduplicated(feed_stream(spark, landing)), sink, checkpoint, available_now, "transit_dedupe")
+    return r.start_append(deduplicated(feed_stream(spark, landing)), sink, checkpoint, available_now, name)
