@@ -493,17 +493,14 @@ GROUP BY p.prime_part_no
 """
 
 
-def summary_classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live on-hand at RSP sites per prime part and mobility group, classed TSL or ROP Fixed.
+def rsp_classes(parts: DataFrame) -> DataFrame:
+    """Each part's prime part and RSP override class from the prime's item type.
 
-    Each part is first resolved to its prime part and the prime's item type
-    (a join of the part table with itself), so the master is joined once.
+    A self-join of the part table: 'REP' primes give 'TSL Fixed', 'CON' primes
+    'ROP Fixed'; parts whose prime has another type, none, or no row are left out.
     """
-    master = read_table(spark, data_dir, "onhand_master")
-    parts = read_table(spark, data_dir, "spare_part")
-    sites = read_table(spark, data_dir, "site_loc")
     prime_types = parts.select(F.col("part_no").alias("__prime"), F.col("item_type").alias("__prime_type"))
-    classes = (
+    return (
         parts.filter(F.col("prime_part_no").isNotNull())
         .select(F.col("part_no").alias("__part"), "prime_part_no")
         .join(prime_types, F.col("prime_part_no") == F.col("__prime"), "inner")
@@ -516,31 +513,87 @@ def summary_classified(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .filter(F.col("override_type").isNotNull())
     )
+
+
+def classified_sums(rows: DataFrame, qty: str, parts: DataFrame, sites: DataFrame) -> DataFrame:
+    """Quantities at RSP sites per prime part, mobility group and override class.
+
+    ``rows`` carry part_no, loc_sid and ``qty``. Sites with a mobility group
+    become ``<mob>_RSP`` locations (a small, size-checked broadcast).
+    """
     rsp = sites.filter(F.col("mob").isNotNull()).select(
         F.col("loc_sid").alias("__loc"), F.concat(F.col("mob"), F.lit("_RSP")).alias("rsp_location")
     )
-    rows = (
-        p.live(master)
-        .join(classes, F.col("part_no") == F.col("__part"), "inner")
-        .join(p.checked_broadcast(rsp), F.col("loc_sid") == F.col("__loc"), "inner")
+    joined = rows.join(rsp_classes(parts), F.col("part_no") == F.col("__part"), "inner").join(
+        p.checked_broadcast(rsp), F.col("loc_sid") == F.col("__loc"), "inner"
     )
-    out = p.summarize(rows, ("prime_part_no", "rsp_location", "override_type"), {"qty_on_hand": "sum_inv_qty"})
+    out = p.summarize(joined, ("prime_part_no", "rsp_location", "override_type"), {"qty_on_hand": qty})
     return out.select(F.col("prime_part_no").alias("part_no"), "rsp_location", "override_type", "qty_on_hand")
 
 
-SUMMARY_CLASSIFIED_SQL = """
+def summary_classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live on-hand at RSP sites per prime part and mobility group, classed TSL or ROP Fixed.
+
+    Each part is first resolved to its prime part and the prime's item type
+    (a join of the part table with itself), so the master is joined once.
+    """
+    master = read_table(spark, data_dir, "onhand_master")
+    parts = read_table(spark, data_dir, "spare_part")
+    sites = read_table(spark, data_dir, "site_loc")
+    return classified_sums(p.live(master), "sum_inv_qty", parts, sites)
+
+
+RSP_KEYS = ("part_no", "rsp_location", "override_type")
+RSP_SPEC = DiffSpec(keys=RSP_KEYS, compare=("qty_on_hand",))
+
+
+def rsp_onhand_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which RSP on-hand summaries change: the live master's against the staged detail's, coded A, C or D.
+
+    The detail is first summed per part and site (partial aggregation absorbs
+    a hot part), so the class and site joins see one row per part and site.
+    """
+    detail = read_table(spark, data_dir, "onhand_detail")
+    master = read_table(spark, data_dir, "onhand_master")
+    parts = read_table(spark, data_dir, "spare_part")
+    sites = read_table(spark, data_dir, "site_loc")
+    old = classified_sums(p.live(master), "sum_inv_qty", parts, sites)
+    per_site = p.summarize(live_detail(detail).filter(F.col("loc_sid").isNotNull()), KEYS, {"q": "inv_qty"})
+    new = classified_sums(per_site, "q", parts, sites)
+    return relabel(d.diff(old, new, RSP_SPEC)).select(*RSP_KEYS, "qty_on_hand", "action_code")
+
+
+def _classified_sql(rows: str, qty: str) -> str:
+    return f"""
 SELECT p.prime_part_no AS part_no, s.mob || '_RSP' AS rsp_location,
        CASE pp.item_type WHEN 'REP' THEN 'TSL Fixed' ELSE 'ROP Fixed' END AS override_type,
-       SUM(m.sum_inv_qty) AS qty_on_hand
-FROM onhand_master m
+       SUM(m.{qty}) AS qty_on_hand
+FROM ({rows}) m
 JOIN spare_part p ON m.part_no = p.part_no
 JOIN spare_part pp ON p.prime_part_no = pp.part_no
 JOIN site_loc s ON m.loc_sid = s.loc_sid
-WHERE m.action_code <> 'D' AND s.mob IS NOT NULL AND pp.item_type IN ('REP', 'CON')
+WHERE s.mob IS NOT NULL AND pp.item_type IN ('REP', 'CON')
 GROUP BY 1, 2, 3
 """
 
 
+SUMMARY_CLASSIFIED_SQL = _classified_sql("SELECT * FROM onhand_master WHERE action_code <> 'D'", "sum_inv_qty")
+
+# Reference SQL of the RSP on-hand sync.
+RSP_ONHAND_SYNC_SQL = f"""
+WITH o AS ({SUMMARY_CLASSIFIED_SQL}),
+n AS ({_classified_sql("SELECT * FROM onhand_detail WHERE action_code <> 'D' AND loc_sid IS NOT NULL", "inv_qty")})
+SELECT COALESCE(n.part_no, o.part_no) AS part_no,
+       COALESCE(n.rsp_location, o.rsp_location) AS rsp_location,
+       COALESCE(n.override_type, o.override_type) AS override_type,
+       CASE WHEN n.part_no IS NULL THEN o.qty_on_hand ELSE n.qty_on_hand END AS qty_on_hand,
+       CASE WHEN n.part_no IS NULL THEN 'D' WHEN o.part_no IS NULL THEN 'A' ELSE 'C' END AS action_code
+FROM o FULL OUTER JOIN n
+  ON o.part_no = n.part_no AND o.rsp_location = n.rsp_location AND o.override_type = n.override_type
+WHERE n.part_no IS NULL OR o.part_no IS NULL OR o.qty_on_hand IS DISTINCT FROM n.qty_on_hand
+"""
+
+
 def join_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """One part-site snapshot from the live on-hand master, part master and site map."""
     master = p.live(read_table(spark, data_dir, "onhand_master"))
