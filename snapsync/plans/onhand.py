@@ -96,7 +96,7 @@ class SyncReport:
 
 
 def run_onhand_sync(
-    spark: SparkSession, data_dir: str, work: str, dry_run: bool = False
+    spark: SparkSession, data_dir: str, work: str | None, dry_run: bool = False
 ) -> tuple[DataFrame, SyncReport | None]:
     """The nightly on-hand sync job.
 
@@ -109,8 +109,8 @@ def run_onhand_sync(
     (rows per side and keys per outcome) and no report.
     """
     detail = read_table(spark, data_dir, "onhand_detail")
-    master_root = f"{work}/onhand_master"
-    master = read_current(spark, master_root)
+    master_root = f"{work}/onhand_master" if work else None
+    master = read_current(spark, master_root) if master_root else None
     if master is None:
         master = read_table(spark, data_dir, "onhand_master")
 
@@ -267,7 +267,7 @@ FROM j
 
 def dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-hand sync's counts, computed without writing any table or file."""
-    summary, _ = run_onhand_sync(spark, data_dir, work="", dry_run=True)
+    summary, _ = run_onhand_sync(spark, data_dir, work=None, dry_run=True)
     return summary
 
 
