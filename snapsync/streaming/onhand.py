@@ -20,7 +20,7 @@ from snapsync.sources.schemas import SCHEMAS
 from snapsync.streaming import reconcile as r
 
 
-def detail_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
+def detail_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """The landed staged detail as a stream, with its declared schema."""
     return r.read_landing(spark, landing, SCHEMAS["onhand_detail"], files_per_trigger)
 
@@ -41,11 +41,17 @@ def _batch_writer(sink: str):
 
 
 def start_running_sums(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True, name: str | None = None
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    name: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Emit each batch's updated sums to ``sink``, one folder per batch."""
     writer = (
-        running_sums(detail_stream(spark, landing))
+        running_sums(detail_stream(spark, landing, files_per_trigger))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_batch_writer(sink))

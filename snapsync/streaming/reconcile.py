@@ -30,12 +30,13 @@ from snapsync.spec import DiffSpec
 
 
 def read_landing(
-    spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = 1
+    spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of a landing folder in arrival order.
 
-    ``files_per_trigger`` caps the files of one micro-batch, so deliveries are
-    processed in the order they landed and the watermark advances between them.
+    ``files_per_trigger`` caps the files of one micro-batch (default: all that
+    have landed). A cap of 1 processes deliveries one at a time, so the
+    watermark advances between them, as when replaying a stored table.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:

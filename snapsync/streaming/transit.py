@@ -24,7 +24,7 @@ ARRIVAL_DELAY = "1 hour"
 DEFAULT_WINDOW = "2 hours"
 
 
-def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """The landed in-transit feed as a stream, with its declared schema."""
     return r.read_landing(spark, landing, SCHEMAS["transit_feed"], files_per_trigger)
 
@@ -50,16 +50,25 @@ def start_reconcile(
     window: str = DEFAULT_WINDOW,
     available_now: bool = True,
     name: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Run the reconciliation from a landing folder into a sink table.
 
     ``name`` labels the query; active queries of one session need distinct names.
     """
-    return r.start_append(reconcile(feed_stream(spark, landing), window), sink, checkpoint, available_now, name)
+    feed = feed_stream(spark, landing, files_per_trigger)
+    return r.start_append(reconcile(feed, window), sink, checkpoint, available_now, name)
 
 
 def start_dedupe(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True, name: str | None = None
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    name: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Write the feed without redeliveries into a sink table."""
-    return r.start_append(deduplicated(feed_stream(spark, landing)), sink, checkpoint, available_now, name)
+    feed = feed_stream(spark, landing, files_per_trigger)
+    return r.start_append(deduplicated(feed), sink, checkpoint, available_now, name)

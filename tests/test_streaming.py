@@ -43,12 +43,12 @@ def test_reconcile_resumes_after_restart(spark):
     files = f"{landing}/*/*.parquet"
     _land(spark, landing, "00001", SLICE_1, schema)
     _land(spark, landing, "00002", SLICE_2, schema)
-    st.start_reconcile(spark, files, sink, ckpt).awaitTermination()
+    st.start_reconcile(spark, files, sink, ckpt, files_per_trigger=1).awaitTermination()
     first = spark.read.parquet(sink).count()
     _land(spark, landing, "00003", SLICE_3, schema)
     for n, markers in enumerate(_closing_markers()):
         _land(spark, landing, f"z{n}", markers, schema)
-    st.start_reconcile(spark, files, sink, ckpt).awaitTermination()
+    st.start_reconcile(spark, files, sink, ckpt, files_per_trigger=1).awaitTermination()
     out = spark.read.parquet(sink).filter(~F.col("document_id").startswith("end"))
     got = sorted((r["action"], r["document_id"], r["quantity"], r["serviceable_flag"]) for r in out.collect())
     assert got == [
@@ -68,7 +68,7 @@ def test_dedupe_keeps_first_copy(spark):
     landing = f"{work}/landing"
     _land(spark, landing, "00001", SLICE_1, schema)
     _land(spark, landing, "00002", SLICE_2, schema)
-    st.start_dedupe(spark, f"{landing}/*/*.parquet", f"{work}/sink", f"{work}/checkpoint").awaitTermination()
+    st.start_dedupe(spark, f"{landing}/*/*.parquet", f"{work}/sink", f"{work}/checkpoint", files_per_trigger=1).awaitTermination()
     got = spark.read.parquet(f"{work}/sink")
     assert got.count() == len(set((r[0], r[1]) for r in SLICE_1 + SLICE_2))
     assert got.groupBy("document_id", "source_system").count().filter("count > 1").count() == 0
@@ -85,8 +85,8 @@ def test_running_sums_resume_without_double_counting(spark):
     landing, sink, ckpt = f"{work}/landing", f"{work}/sink", f"{work}/checkpoint"
     files = f"{landing}/*/*.parquet"
     _land(spark, landing, "00001", first, schema)
-    so.start_running_sums(spark, files, sink, ckpt).awaitTermination()
+    so.start_running_sums(spark, files, sink, ckpt, files_per_trigger=1).awaitTermination()
     _land(spark, landing, "00002", second, schema)
-    so.start_running_sums(spark, files, sink, ckpt).awaitTermination()
+    so.start_running_sums(spark, files, sink, ckpt, files_per_trigger=1).awaitTermination()
     got = sorted(tuple(r) for r in so.current_sums(spark, sink).collect())
     assert got == [("P1", 1, 7.0), ("P2", 1, None)]
