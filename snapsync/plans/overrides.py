@@ -477,3 +477,27 @@ SELECT part, location, override_type,
 FROM override_view WHERE system = '{UPSTREAM}'
 """
 
+
+
+def _feed_rows_sql(old_sql: str) -> str:
+    return f"""
+SELECT part, location, override_type,
+       COALESCE(override_user, '{DEFAULT_USER}') AS override_user,
+       CASE WHEN quantity > {_CAP_SQL} THEN {_CAP_SQL} ELSE quantity END AS quantity,
+       override_reason, begin_date, end_date, action
+FROM ({_changes_sql(_nonzero_sql(old_sql), _nonzero_sql(NEW_SQL))})
+"""
+
+
+_FIRST_RUN_SQL = _feed_rows_sql(OLD_SQL)
+_DOWNSTREAM_AFTER_FIRST_RUN_SQL = f"""
+SELECT o.* FROM ({OLD_SQL}) o
+WHERE NOT EXISTS (SELECT 1 FROM ({_FIRST_RUN_SQL}) r
+                  WHERE r.part = o.part AND r.location = o.location AND r.override_type = o.override_type)
+UNION ALL
+SELECT part, location, override_type, override_user, quantity, override_reason, begin_date, end_date,
+       CAST(NULL AS TIMESTAMP) AS last_update
+FROM ({_FIRST_RUN_SQL}) WHERE action IN ('INS', 'UPD')
+"""
+# Reference SQL: the second feed run against the downstream side with the first run applied.
+OVERRIDE_PERPETUAL_UPDATES_SQL = _feed_rows_sql(_DOWNSTREAM_AFTER_FIRST_RUN_SQL)

@@ -424,3 +424,15 @@ SELECT part_no,
        CAST(round(CAST(CAST(criticality AS VARCHAR) AS DECIMAL(38, 18)), 4) AS DECIMAL(10, 4)) AS crit4
 FROM spare_part
 """
+
+
+# Reference SQL of the rerun: round 1 applies the sync's changes, round 2 finds none.
+SYNC_UNTIL_QUIET_SQL = f"""
+SELECT CAST(1 AS INTEGER) AS round,
+       CAST(COUNT(*) FILTER (WHERE action = 'INS') AS BIGINT) AS inserted,
+       CAST(COUNT(*) FILTER (WHERE action = 'UPD') AS BIGINT) AS updated,
+       CAST(COUNT(*) FILTER (WHERE action = 'DEL') AS BIGINT) AS deleted
+FROM ({PART_SYNC_SQL})
+UNION ALL
+SELECT CAST(2 AS INTEGER), CAST(0 AS BIGINT), CAST(0 AS BIGINT), CAST(0 AS BIGINT)
+"""
