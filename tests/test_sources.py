@@ -109,3 +109,21 @@ def test_replay_script_replays_to_the_applied_master(spark):
     replayed = sorted(con.execute("SELECT * FROM t").fetchall(), key=repr)
     applied = sorted((tuple(r) for r in apply_ops.apply_changes(o, changes, list(spec.keys)).collect()), key=repr)
     assert replayed == applied == sorted(new, key=repr)
+
+
+def test_versioned_tables(spark):
+    import os
+    import tempfile
+
+    from snapsync.sources import tables
+
+    root = f"{tempfile.mkdtemp(prefix='snapsync-versions-')}/master"
+    assert tables.read_current(spark, root) is None
+    first = tables.write_version(spark.createDataFrame([(1,)], "v int"), root)
+    second = tables.write_version(spark.createDataFrame([(2,)], "v int"), root)
+    assert first.endswith("v000001") and second.endswith("v000002")
+    # A version folder without Spark's completion marker is not visible to readers.
+    os.makedirs(f"{root}/v000003")
+    assert tables.versions(spark, root) == [1, 2]
+    assert [r["v"] for r in tables.read_current(spark, root).collect()] == [2]
+    assert [r["v"] for r in tables.read_version(spark, root, 1).collect()] == [1]
