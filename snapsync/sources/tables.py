@@ -32,8 +32,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions under ``root``, ascending."""
+def versions(spark: SparkSession, root: str, complete_only: bool = True) -> list[int]:
+    """Versions under ``root``, ascending; by default only complete ones."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -42,7 +42,7 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if name.startswith("v") and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if not complete_only or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append(int(name[1:]))
     return sorted(found)
 
@@ -54,10 +54,12 @@ def version_path(root: str, version: int) -> str:
 def write_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version of the table at ``root``; return its path.
 
-    Fails if that version folder exists, so two writers never share a version.
+    The number follows every version folder, complete or left incomplete by a
+    failed run, and the write fails if that folder exists, so two writers
+    never share a version.
     """
     spark = df.sparkSession
-    have = versions(spark, root)
+    have = versions(spark, root, complete_only=False)
     path = version_path(root, (have[-1] + 1) if have else 1)
     df.write.mode("errorifexists").parquet(path)
     return path

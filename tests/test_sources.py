@@ -127,3 +127,6 @@ def test_versioned_tables(spark):
     assert tables.versions(spark, root) == [1, 2]
     assert [r["v"] for r in tables.read_current(spark, root).collect()] == [2]
     assert [r["v"] for r in tables.read_version(spark, root, 1).collect()] == [1]
+    after_crash = tables.write_version(spark.createDataFrame([(4,)], "v int"), root)
+    assert after_crash.endswith("v000004")
+    assert [r["v"] for r in tables.read_current(spark, root).collect()] == [4]
