@@ -85,3 +85,21 @@ def test_union_sources_tagged(spark):
     assert sorted(r["code"] for r in p.union_sources(a, b).collect()) == ["P1", "P2"]
     tagged = sorted(tuple(r) for r in p.union_sources(a, b, tag="src", tags=["HR", "UIMS"]).collect())
     assert tagged == [("P1", "HR"), ("P1", "UIMS"), ("P2", "HR")]
+
+
+def test_export_appends_to_the_shared_manifest(spark):
+    import tempfile
+
+    from snapsync.plans.feeds import export_changes
+    from snapsync.sources.schemas import SCHEMAS
+
+    root = tempfile.mkdtemp(prefix="snapsync-export-")
+    log = spark.createDataFrame([], SCHEMAS["batch_log"])
+    changes = spark.createDataFrame([("a", "INS")], "k string, action string")
+    shared = f"{root}/batch_log"
+    first = export_changes(spark, changes, ["k", "action", "batch"], log, "X", f"{root}/run1", manifest_path=shared)
+    second = export_changes(spark, changes, ["k", "action", "batch"], spark.read.parquet(shared), "X", f"{root}/run2",
+                            manifest_path=shared)
+    assert (first.batch, second.batch) == (1, 2)
+    assert sorted(r["batch"] for r in spark.read.parquet(shared).collect()) == [1, 2]
+    assert spark.read.text(second.file_path).first()["value"] == '"a", "INS", 2'
