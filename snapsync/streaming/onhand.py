@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snapsync.operators import prepare as p
 from snapsync.plans.onhand import KEYS
 from snapsync.sources.schemas import SCHEMAS
+from snapsync.sources.tables import read_current, write_version
 from snapsync.streaming import reconcile as r
 
 
@@ -62,14 +63,31 @@ def start_running_sums(
     return writer.start()
 
 
-def current_sums(spark: SparkSession, sink: str) -> DataFrame:
+def current_sums(spark: SparkSession, sink: str, snapshots: str | None = None) -> DataFrame:
     """The latest emitted sum per key: part_no, loc_sid, sum_inv_qty.
 
-    Written as a ``max_by`` aggregation, so each task reduces its rows before
-    the shuffle.
+    With ``snapshots``, the latest compacted snapshot is read with only the
+    batches after it (the ``batch_id`` filter prunes older batch folders), so
+    the cost follows the recent updates, not the whole history. Written as a
+    ``max_by`` aggregation, so each task reduces its rows before the shuffle.
     """
-    updates = spark.read.parquet(sink)
-    latest = updates.groupBy(*KEYS).agg(
-        F.max_by(F.struct("sum_inv_qty"), F.col("batch_id")).alias("__last")
-    )
+    updates = spark.read.parquet(sink).select(*KEYS, "sum_inv_qty", "batch_id")
+    base = read_current(spark, snapshots) if snapshots else None
+    if base is not None:
+        upto = base.agg(F.max("upto_batch")).first()[0]
+        updates = updates.filter(F.col("batch_id") > F.lit(upto)).unionByName(
+            base.select(*KEYS, "sum_inv_qty", F.col("upto_batch").alias("batch_id"))
+        )
+    latest = updates.groupBy(*KEYS).agg(F.max_by(F.struct("sum_inv_qty"), F.col("batch_id")).alias("__last"))
     return latest.select(*KEYS, F.col("__last.sum_inv_qty").alias("sum_inv_qty"))
+
+
+def compact_sums(spark: SparkSession, sink: str, snapshots: str) -> str:
+    """Save the current sums as a new snapshot version tagged with the last batch it covers.
+
+    Nothing is removed: older batch folders and snapshots stay readable, and
+    readers given ``snapshots`` skip the batches a snapshot already holds.
+    """
+    last = spark.read.parquet(sink).agg(F.max("batch_id")).first()[0]
+    current = current_sums(spark, sink, snapshots).withColumn("upto_batch", F.lit(last).cast("bigint"))
+    return write_version(current, snapshots)

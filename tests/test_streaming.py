@@ -90,3 +90,10 @@ def test_running_sums_resume_without_double_counting(spark):
     so.start_running_sums(spark, files, sink, ckpt, files_per_trigger=1).awaitTermination()
     got = sorted(tuple(r) for r in so.current_sums(spark, sink).collect())
     assert got == [("P1", 1, 7.0), ("P2", 1, None)]
+    snapshots = f"{work}/snapshots"
+    so.compact_sums(spark, sink, snapshots)
+    _land(spark, landing, "00003", [("P2", 1, "S", 4.0, "A", ts), ("P4", 2, "S", 1.0, "A", ts)], schema)
+    so.start_running_sums(spark, files, sink, ckpt, files_per_trigger=1).awaitTermination()
+    compacted = sorted(tuple(r) for r in so.current_sums(spark, sink, snapshots).collect())
+    assert compacted == sorted(tuple(r) for r in so.current_sums(spark, sink).collect())
+    assert compacted == [("P1", 1, 7.0), ("P2", 1, 4.0), ("P4", 2, 1.0)]
