@@ -156,9 +156,20 @@ def run_onhand_sync(
         changes_path=changes_path,
         master_path=master_path,
     )
+    write_report(spark, report, f"{work}/report")
     return stored, report
 
 
+def write_report(spark: SparkSession, report: SyncReport, path: str) -> None:
+    """Store a run report as one row beside the run's outputs."""
+    fields = {k: v for k, v in vars(report).items()}
+    schema = (
+        "old_rows bigint, new_rows bigint, inserted bigint, updated bigint, deleted bigint, "
+        "dropped_null_site bigint, changes_path string, master_path string"
+    )
+    spark.createDataFrame([tuple(fields.values())], schema).write.parquet(path)
+
+
 def onhand_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly on-hand sync in a fresh run folder; return its change set."""
     changes, _ = run_onhand_sync(spark, data_dir, run_dir(spark, "onhand_sync"))

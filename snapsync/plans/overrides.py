@@ -177,9 +177,17 @@ def with_cap(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame:
 
 
 def clamp_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Override changes with quantities capped after the diff, flagged where lowered."""
+    """Override changes with quantities capped after the diff, flagged where lowered.
+
+    The capped change set is stored once, and the number of capped rows is
+    reported beside it.
+    """
     capped = clamp(with_cap(spark, data_dir, override_changes(spark, data_dir)), "quantity", F.col("max_override_value"))
-    return capped.select("action", *KEY, "quantity", "capped")
+    work = run_dir(spark, "clamp_quantity")
+    capped.select("action", *KEY, "quantity", "capped").write.parquet(f"{work}/changes")
+    stored = spark.read.parquet(f"{work}/changes")
+    stored.agg(F.count_if("capped").alias("capped")).write.parquet(f"{work}/report")
+    return stored
 
 
 _CAP_SQL = f"(SELECT value FROM job_param WHERE name = '{CAP_PARAMETER}')"
@@ -299,7 +307,8 @@ def run_override_feed(spark: SparkSession, data_dir: str, work: str, old: DataFr
         F.count_if("defaulted_user").alias("defaulted_user"),
         F.lit(export.batch).cast("bigint").alias("batch"),
     )
-    return FeedRun(export, report)
+    report.write.parquet(f"{work}/report")
+    return FeedRun(export, spark.read.parquet(f"{work}/report"))
 
 
 def override_feed_export_job(spark: SparkSession, data_dir: str) -> DataFrame:

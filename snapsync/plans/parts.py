@@ -302,7 +302,7 @@ def part_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_part_master(spark: SparkSession, master: DataFrame, staged: DataFrame, master_root: str):
-    """One part master sync round: diff live rows, write changes and a new master version.
+    """One part master sync round: diff live rows, write changes, their counts and a new master version.
 
     Returns (changes, counts row, new master path).
     """
@@ -310,7 +310,9 @@ def sync_part_master(spark: SparkSession, master: DataFrame, staged: DataFrame,
     changes = d.diff(old, staged, SYNC_SPEC)
     changes_path = write_version(changes, f"{master_root}_changes")
     stored = spark.read.parquet(changes_path)
-    counts = d.change_counts(stored).first()
+    counts_path = f"{changes_path}_counts"
+    d.change_counts(stored).write.parquet(counts_path)
+    counts = spark.read.parquet(counts_path).first()
     new_master = apply_ops.apply_changes(master, stored, KEY, soft_delete="action_code")
     return stored, counts, write_version(new_master, master_root)
 
