@@ -43,3 +43,14 @@ def test_load_matches_csv_module(spark, size):
     assert got_rejects == rejects
     got = {tuple(v if v != "" else None for v in r) for r in loads.onhand_lines(spark, data_dir, typed=False).collect()}
     assert got == rows
+
+
+def test_rerun_does_not_load_a_file_twice(spark):
+    import tempfile
+
+    data_dir = sf_dir("sf0.001")
+    staging = f"{tempfile.mkdtemp(prefix='snapsync-load-')}/staging"
+    loads.run_csv_load(spark, data_dir, staging, typed=True)
+    once = spark.read.parquet(staging).count()
+    loads.run_csv_load(spark, data_dir, staging, typed=True)
+    assert spark.read.parquet(staging).count() == once > 0
