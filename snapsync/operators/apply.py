@@ -40,6 +40,7 @@ def apply_changes(
     codes: Mapping[str, str] | None = None,
     on_change: Mapping[str, Column] | None = None,
     max_broadcast_rows: int = CHANGES_BROADCAST_ROWS,
+    change_rows: int | None = None,
 ) -> DataFrame:
     """New master after applying ``changes``; columns as in ``target``.
 
@@ -53,11 +54,14 @@ def apply_changes(
 
     ``on_change`` gives values for target columns the change set lacks on rows
     that an INS or UPD wrote (for example a load timestamp); other such columns
-    keep the stored value.
+    keep the stored value. ``change_rows``, when the caller already knows it,
+    saves counting the change set to choose the join.
     """
     codes = dict(codes or {INS: "A", UPD: "C", DEL: "D"})
     on_change = dict(on_change or {})
-    if max_broadcast_rows and changes.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if change_rows is None and max_broadcast_rows:
+        change_rows = changes.limit(max_broadcast_rows + 1).count()
+    if max_broadcast_rows and change_rows <= max_broadcast_rows:
         return _apply_broadcast(target, changes, keys, action, soft_delete, codes, on_change)
     j = _joined(target, changes, keys)
     act = F.col(f"__c_{action}")

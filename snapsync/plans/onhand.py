@@ -135,6 +135,7 @@ def run_onhand_sync(
     changes.write.mode("errorifexists").parquet(changes_path)
     stored = spark.read.parquet(changes_path)
 
+    c = change_obs.get
     side_obs = Observation("onhand_sides")
     new_master = apply_ops.apply_changes(
         master.observe(side_obs, F.count_if(F.col("action_code") != "D").alias("old_rows")),
@@ -142,9 +143,9 @@ def run_onhand_sync(
         KEYS,
         soft_delete="action_code",
         on_change={"last_update": F.current_timestamp()},
+        change_rows=c["inserted"] + c["updated"] + c["deleted"],
     )
     master_path = write_version(new_master, master_root)
-    c = change_obs.get
     old_rows = side_obs.get["old_rows"]
     report = SyncReport(
         old_rows=old_rows,
