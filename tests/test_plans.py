@@ -44,3 +44,19 @@ def test_bucketed_diff_moves_no_rows(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "SortMergeJoin" in text and "Exchange" not in text, text
     assert df.count() == d.diff(old, new, parts.FULL_SPEC).count()
+
+
+def test_site_lookups_are_broadcast(spark):
+    for build in (onhand.summary_by_mapped_key, onhand.join_lookup, onhand.onhand_location_sync):
+        text = plan(build(spark, sf_dir("sf0.001")))
+        assert "BroadcastHashJoin" in text, text
+
+
+def test_summed_side_partitioning_is_reused_by_the_diff(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(onhand.summary_sync(spark, sf_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # One exchange for the partial sums and one for the master; none added for the join.
+    assert text.count("Exchange hashpartitioning") == 2, text
