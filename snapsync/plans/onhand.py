@@ -104,7 +104,9 @@ def run_onhand_sync(
     once under ``work``, then writes the new master as a version under
     ``work/onhand_master``: INS rows coded 'A', UPD 'C', DEL kept as 'D'
     tombstones, returning tombstoned keys revived. Counts are gathered with
-    observations during the writes, so reporting costs no extra pass. With
+    observations during the writes, so reporting costs no extra pass; the
+    change and row counts are taken in the writing stages, while the count of
+    rows dropped for a NULL site is taken at the scan. With
     ``dry_run`` nothing is written: the result is the one-row count frame
     (rows per side and keys per outcome) and no report.
     """
@@ -136,20 +138,22 @@ def run_onhand_sync(
     stored = spark.read.parquet(changes_path)
 
     c = change_obs.get
-    side_obs = Observation("onhand_sides")
+    # Counted on the rows being written (the final stage), so a rerun of an
+    # earlier stage after a lost executor cannot count twice.
+    written_obs = Observation("onhand_written")
     new_master = apply_ops.apply_changes(
-        master.observe(side_obs, F.count_if(F.col("action_code") != "D").alias("old_rows")),
+        master,
         stored,
         KEYS,
         soft_delete="action_code",
         on_change={"last_update": F.current_timestamp()},
         change_rows=c["inserted"] + c["updated"] + c["deleted"],
-    )
+    ).observe(written_obs, F.count_if(F.col("action_code") != "D").alias("live_rows"))
     master_path = write_version(new_master, master_root)
-    old_rows = side_obs.get["old_rows"]
+    new_rows = written_obs.get["live_rows"]
     report = SyncReport(
-        old_rows=old_rows,
-        new_rows=old_rows - c["deleted"] + c["inserted"],
+        old_rows=new_rows + c["deleted"] - c["inserted"],
+        new_rows=new_rows,
         inserted=c["inserted"],
         updated=c["updated"],
         deleted=c["deleted"],
