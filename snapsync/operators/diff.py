@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from snapsync.spec import DEL, INS, UPD, DiffSpec
@@ -108,14 +108,29 @@ def image(c: str) -> Column:
     return F.when(F.col(NEW_IN).isNull(), old_col(c)).otherwise(new_col(c)).alias(c)
 
 
-def diff(old: DataFrame, new: DataFrame, spec: DiffSpec, codes: tuple[str, str, str] = (INS, UPD, DEL)) -> DataFrame:
+def diff(
+    old: DataFrame,
+    new: DataFrame,
+    spec: DiffSpec,
+    codes: tuple[str, str, str] = (INS, UPD, DEL),
+    observation: Observation | None = None,
+) -> DataFrame:
     """Change set turning ``old`` into ``new``: ``action`` then the snapshot columns.
 
     INS carries the new row, DEL the old row, UPD the whole new row. Keys whose
     compared columns are equal give no row. Each side must hold a key once.
+    ``observation``, if given, collects ``old_rows`` and ``new_rows`` on the
+    joined pairs, which run in the stage that consumes the change set, so the
+    counts are taken once even when an earlier stage is rerun.
     """
     columns = _check_columns(old, new, spec)
     pairs = paired(old, new, spec)
+    if observation is not None:
+        pairs = pairs.observe(
+            observation,
+            F.count_if(F.col(OLD_IN).isNotNull()).alias("old_rows"),
+            F.count_if(F.col(NEW_IN).isNotNull()).alias("new_rows"),
+        )
     out = pairs.select(action_column(spec, columns, codes).alias("action"), *[image(c) for c in columns])
     return out.filter(F.col("action").isNotNull())
 
