@@ -34,11 +34,15 @@ def deduplicated(feed: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
     return r.drop_redeliveries(feed, MESSAGE_KEY, TIME_COL, delay)
 
 
-def reconcile(feed: DataFrame, window: str = DEFAULT_WINDOW, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Streaming change set of LEGACY (old) against GOLD (new) matched within ``window``."""
-    unique = deduplicated(feed, delay)
-    old = unique.filter(F.col("source_system") == OLD_SYSTEM)
-    new = unique.filter(F.col("source_system") == NEW_SYSTEM)
+def reconcile(old_feed: DataFrame, new_feed: DataFrame, window: str = DEFAULT_WINDOW, delay: str = ARRIVAL_DELAY) -> DataFrame:
+    """Streaming change set of LEGACY (old) against GOLD (new) matched within ``window``.
+
+    Each input is its own stream (its own source and watermark), filtered to
+    its system and cleared of redeliveries before the join, so every stateful
+    operator gets an eviction watermark of its own.
+    """
+    old = deduplicated(old_feed.filter(F.col("source_system") == OLD_SYSTEM), delay)
+    new = deduplicated(new_feed.filter(F.col("source_system") == NEW_SYSTEM), delay)
     return r.diff_streams(old, new, SPEC, COLUMNS, TIME_COL, window)
 
 
@@ -54,10 +58,12 @@ def start_reconcile(
 ) -> StreamingQuery:
     """Run the reconciliation from a landing folder into a sink table.
 
-    ``name`` labels the query; active queries of one session need distinct names.
+    The folder is read as two sources, one per system. ``name`` labels the
+    query; active queries of one session need distinct names.
     """
-    feed = feed_stream(spark, landing, files_per_trigger)
-    return r.start_append(reconcile(feed, window), sink, checkpoint, available_now, name)
+    old_feed = feed_stream(spark, landing, files_per_trigger)
+    new_feed = feed_stream(spark, landing, files_per_trigger)
+    return r.start_append(reconcile(old_feed, new_feed, window), sink, checkpoint, available_now, name)
 
 
 def start_dedupe(

@@ -48,7 +48,11 @@ def test_reconcile_resumes_after_restart(spark):
     _land(spark, landing, "00003", SLICE_3, schema)
     for n, markers in enumerate(_closing_markers()):
         _land(spark, landing, f"z{n}", markers, schema)
-    st.start_reconcile(spark, files, sink, ckpt, files_per_trigger=1).awaitTermination()
+    query = st.start_reconcile(spark, files, sink, ckpt, files_per_trigger=1)
+    query.awaitTermination()
+    # Matched and expired rows were evicted: only the closing markers may remain in state.
+    for op in query.lastProgress["stateOperators"]:
+        assert op["numRowsTotal"] <= 2, op
     out = spark.read.parquet(sink).filter(~F.col("document_id").startswith("end"))
     got = sorted((r["action"], r["document_id"], r["quantity"], r["serviceable_flag"]) for r in out.collect())
     assert got == [
