@@ -39,8 +39,8 @@ def strip_spaces(col: Column) -> Column:
     return F.coalesce(F.replace(col, F.lit(" "), F.lit("")), F.lit(""))
 
 
-def oracle_concat(*cols: Column) -> Column:
-    """Concatenate treating NULL as '' (never NULL), like the source database's ``||``."""
+def concat_skip_nulls(*cols: Column) -> Column:
+    """Concatenate with NULL read as '', so the result is never NULL."""
     return F.concat(*[F.coalesce(c, F.lit("")) for c in cols])
 
 

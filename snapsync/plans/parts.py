@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapsync.functions.scalars import oracle_concat, round4
+from snapsync.functions.scalars import concat_skip_nulls, round4
 from snapsync.operators import apply as apply_ops
 from snapsync.operators import diff as d
 from snapsync.operators import prepare as p
@@ -411,7 +411,7 @@ def scalar_derived_values(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = read_table(spark, data_dir, "spare_part")
     return parts.select(
         "part_no",
-        oracle_concat(F.col("prime_part_no"), F.lit("_"), F.col("planner_code")).alias("label"),
+        concat_skip_nulls(F.col("prime_part_no"), F.lit("_"), F.col("planner_code")).alias("label"),
         F.when(F.col("item_type") == "REP", F.lit("TSL Fixed")).otherwise(F.lit("ROP Fixed")).alias("override_class"),
         F.coalesce(F.col("unit_cost"), F.lit(0.0)).alias("cost"),
         round4(F.col("criticality")).alias("crit4"),
