@@ -55,14 +55,17 @@ def start_reconcile(
     available_now: bool = True,
     name: str | None = None,
     files_per_trigger: int | None = None,
+    new_landing: str | None = None,
 ) -> StreamingQuery:
     """Run the reconciliation from a landing folder into a sink table.
 
-    The folder is read as two sources, one per system. ``name`` labels the
-    query; active queries of one session need distinct names.
+    The folder is read as two sources, one per system; when the systems land
+    in separate folders, give the new system's as ``new_landing`` so each
+    source scans only its own deliveries. ``name`` labels the query; active
+    queries of one session need distinct names.
     """
     old_feed = feed_stream(spark, landing, files_per_trigger)
-    new_feed = feed_stream(spark, landing, files_per_trigger)
+    new_feed = feed_stream(spark, new_landing or landing, files_per_trigger)
     return r.start_append(reconcile(old_feed, new_feed, window), sink, checkpoint, available_now, name)
 
 

@@ -101,3 +101,23 @@ def test_running_sums_resume_without_double_counting(spark):
     compacted = sorted(tuple(r) for r in so.current_sums(spark, sink, snapshots).collect())
     assert compacted == sorted(tuple(r) for r in so.current_sums(spark, sink).collect())
     assert compacted == [("P1", 1, 7.0), ("P2", 1, 4.0), ("P4", 2, 1.0)]
+
+
+def test_reconcile_from_separate_landing_folders(spark):
+    schema = SCHEMAS["transit_feed"]
+    work = tempfile.mkdtemp(prefix="snapsync-stream2-")
+    rows = SLICE_1 + SLICE_2 + SLICE_3
+    for system in ("LEGACY", "GOLD"):
+        own = [r for r in rows if r[1] == system]
+        _land(spark, f"{work}/{system}", "00001", own, schema)
+        _land(spark, f"{work}/{system}", "z0", [m for m in _closing_markers()[0] if m[1] == system], schema)
+        _land(spark, f"{work}/{system}", "z1", [m for m in _closing_markers()[1] if m[1] == system], schema)
+    query = st.start_reconcile(
+        spark, f"{work}/LEGACY/*/*.parquet", f"{work}/sink", f"{work}/checkpoint",
+        files_per_trigger=1, new_landing=f"{work}/GOLD/*/*.parquet",
+    )
+    query.awaitTermination()
+    out = spark.read.parquet(f"{work}/sink").filter(~F.col("document_id").startswith("end"))
+    assert sorted((r["action"], r["document_id"]) for r in out.collect()) == [
+        ("DEL", "d3"), ("DEL", "d5"), ("INS", "d4"), ("INS", "d5"), ("UPD", "d2"), ("UPD", "d6")
+    ]
