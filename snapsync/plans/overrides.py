@@ -21,6 +21,7 @@ from snapsync.operators import prepare as p
 from snapsync.operators.policies import clamp, end_date_deletes, route_deletes, with_defaults
 from snapsync.plans.feeds import Export, export_changes
 from snapsync.session import run_dir
+from snapsync.sources.snapshots import Source, read_snapshot
 from snapsync.sources.tables import read_table, write_version
 from snapsync.spec import DEL, INS, UPD, DiffSpec
 
@@ -230,11 +231,14 @@ FROM batch_log
 """
 
 
-def cross_source_diff(spark: SparkSession, old_path: str, new_path: str, old_columns: dict, new_columns: dict,
-                      old_filter=None, new_filter=None) -> DataFrame:
-    """Diff overrides held by two systems, each read from its own source and aligned by name."""
-    old = spark.read.parquet(old_path)
-    new = spark.read.parquet(new_path)
+def cross_source_diff(spark: SparkSession, old_source: Source, new_source: Source, old_columns: dict,
+                      new_columns: dict, old_filter=None, new_filter=None) -> DataFrame:
+    """Diff overrides held by two systems, each read from its own source and aligned by name.
+
+    A source is a Parquet path, a catalog table or a database table or query.
+    """
+    old = read_snapshot(spark, old_source)
+    new = read_snapshot(spark, new_source)
     if old_filter is not None:
         old = old.filter(old_filter)
     if new_filter is not None:

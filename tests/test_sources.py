@@ -130,3 +130,25 @@ def test_versioned_tables(spark):
     after_crash = tables.write_version(spark.createDataFrame([(4,)], "v int"), root)
     assert after_crash.endswith("v000004")
     assert [r["v"] for r in tables.read_current(spark, root).collect()] == [4]
+
+
+def test_snapshot_sources(spark):
+    import tempfile
+
+    from snapsync.plans import overrides
+    from snapsync.sources.snapshots import CatalogTable, read_snapshot
+
+    root = tempfile.mkdtemp(prefix="snapsync-sources-")
+    schema = "part string, location string, override_type string, override_user string, quantity int"
+    # Invented overrides held by two systems under different column names.
+    spark.createDataFrame([("P1", "L", "TSL Fixed", "u", 1), ("P2", "L", "TSL Fixed", "u", 2)], schema).write.parquet(
+        f"{root}/old"
+    )
+    renamed = spark.createDataFrame([("P1", "L", "TSL Fixed", "u", 5)], "item string, loc string, kind string, who string, qty int")
+    renamed.createOrReplaceTempView("upstream_overrides")
+    assert read_snapshot(spark, f"{root}/old").count() == 2
+    assert read_snapshot(spark, CatalogTable("upstream_overrides")).count() == 1
+    same = {c: c for c in ["part", "location", "override_type", "override_user", "quantity"]}
+    mapped = {"part": "item", "location": "loc", "override_type": "kind", "override_user": "who", "quantity": "qty"}
+    changes = overrides.cross_source_diff(spark, f"{root}/old", CatalogTable("upstream_overrides"), same, mapped)
+    assert sorted((r["action"], r["part"], r["quantity"]) for r in changes.collect()) == [("DEL", "P2", 2), ("UPD", "P1", 5)]
