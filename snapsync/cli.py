@@ -2,6 +2,7 @@
 
     python -m snapsync onhand-sync --data /data/inventory --work /shared/runs/onhand-2026-07-01
     spark-submit --master yarn snapsync/cli.py override-feed --data ... --work ...
+    python -m snapsync preset --preset rsp --old /snap/rsp/v1 --new /snap/rsp/v2 --work ... --dry-run
 
 Each job reads the stored tables under ``--data`` and writes only under
 ``--work`` (a new folder per run), then prints its report as one JSON line.
@@ -87,7 +88,27 @@ def _load(spark: SparkSession, args) -> dict:
     return {"loaded_rows": parsed.count(), "rejected_files": rejected, "staging": report.staging_path}
 
 
+def _preset(spark: SparkSession, args) -> dict:
+    from snapsync.jobs import runner
+    from snapsync.jobs.presets import PRESETS
+    from snapsync.sources.snapshots import read_snapshot
+
+    if not (args.preset and args.old and args.new):
+        raise SystemExit("preset needs --preset, --old and --new")
+    if args.preset not in PRESETS:
+        raise SystemExit(f"unknown preset {args.preset}; choose from {', '.join(sorted(PRESETS))}")
+    params = read_snapshot(spark, args.params) if args.params else None
+    batch_log = read_snapshot(spark, args.batch_log) if args.batch_log else None
+    as_of = dt.date.fromisoformat(args.as_of) if args.as_of else None
+    run = runner.run_job(
+        spark, PRESETS[args.preset], read_snapshot(spark, args.old), read_snapshot(spark, args.new), args.work,
+        as_of=as_of, params=params, batch_log=batch_log, dry_run=args.dry_run,
+    )
+    return dict(vars(run))
+
+
 JOBS: dict[str, Callable[[SparkSession, argparse.Namespace], dict]] = {
+    "preset": _preset,
     "onhand-sync": _onhand,
     "part-sync": _parts,
     "part-feed": _part_feed,
@@ -102,15 +123,22 @@ JOBS: dict[str, Callable[[SparkSession, argparse.Namespace], dict]] = {
 def parser() -> argparse.ArgumentParser:
     ap = argparse.ArgumentParser(prog="snapsync", description="Run a snapshot sync or feed job.")
     ap.add_argument("job", choices=sorted(JOBS))
-    ap.add_argument("--data", required=True, help="folder holding the stored tables as <name>.parquet")
+    ap.add_argument("--data", default="", help="folder holding the stored tables as <name>.parquet")
     ap.add_argument("--work", required=True, help="new folder for this run's outputs")
     ap.add_argument("--dry-run", action="store_true", help="count changes without writing (onhand-sync)")
-    ap.add_argument("--as-of", help="run date for end-dated deletes, YYYY-MM-DD (part-feed)")
+    ap.add_argument("--as-of", help="run date for end-dated deletes, YYYY-MM-DD (part-feed, preset)")
+    ap.add_argument("--preset", help="preset name (preset)")
+    ap.add_argument("--old", help="old snapshot, a Parquet path (preset)")
+    ap.add_argument("--new", help="new snapshot, a Parquet path (preset)")
+    ap.add_argument("--params", help="parameter table, a Parquet path (preset)")
+    ap.add_argument("--batch-log", help="batch manifest, a Parquet path (preset)")
     return ap
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> dict:
     args = parser().parse_args(argv)
+    if args.job != "preset" and not args.data:
+        raise SystemExit(f"{args.job} needs --data")
     spark = spark or SparkSession.builder.appName(f"snapsync-{args.job}").getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     report = JOBS[args.job](spark, args)

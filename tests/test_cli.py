@@ -35,3 +35,18 @@ def test_jobs_write_under_their_run_folder(spark, job):
 def test_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         cli.parser().parse_args(["nightly", "--data", "x", "--work", "y"])
+
+
+def test_preset_from_snapshot_paths(spark):
+    root = tempfile.mkdtemp(prefix="snapsync-cli-preset-")
+    schema = "part_no string, loc_sid double, rsp_inv double, rsp_level double, action_code string"
+    # Invented RSP snapshots.
+    spark.createDataFrame([("P1", 1.0, 2.0, None, "A"), ("P2", 1.0, 1.0, 1.0, "A")], schema).write.parquet(f"{root}/old")
+    spark.createDataFrame([("P1", 1.0, 2.0, 0.0, "A"), ("P3", 1.0, 1.0, 1.0, "A")], schema).write.parquet(f"{root}/new")
+    args = ["preset", "--preset", "rsp", "--old", f"{root}/old", "--new", f"{root}/new", "--work", f"{root}/run"]
+    dry = cli.main([*args, "--dry-run"], spark=spark)
+    assert not os.path.exists(f"{root}/run")
+    # NULL reads as 0 for this preset, so P1 is unchanged.
+    assert (dry["inserted"], dry["updated"], dry["deleted"]) == (1, 0, 1)
+    real = cli.main(args, spark=spark)
+    assert os.path.isdir(real["sink_path"])
