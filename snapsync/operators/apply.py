@@ -1,6 +1,7 @@
 """Applying a change set to a master table by key.
 
-A change set of at most ``CHANGES_BROADCAST_ROWS`` rows (checked) is broadcast: the
+A change set of at most ``CHANGES_BROADCAST_ROWS`` rows and an estimated
+``CHANGES_BROADCAST_BYTES`` (checked) is broadcast: the
 master is scanned once with a left join against it, so the master is never
 shuffled, and a second scan of the master's key columns finds which inserted
 keys already have a stored row. A larger change set meets the master in one
@@ -16,12 +17,21 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapsync.spec import DEL, INS, UPD
 
 # Largest change set (in rows) applied with a broadcast join; a daily change
 # set is usually far below it, while the master it meets may be very large.
 CHANGES_BROADCAST_ROWS = 1_000_000
+# Largest estimated size of a broadcast change set.
+CHANGES_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def estimated_row_bytes(schema: T.StructType) -> int:
+    """A row's size estimated from its column types (strings at 32 bytes)."""
+    sizes = {T.StringType: 32, T.DecimalType: 16, T.DateType: 4, T.BooleanType: 1, T.IntegerType: 4}
+    return 16 + sum(sizes.get(type(f.dataType), 8) for f in schema.fields)
 
 
 def _joined(target: DataFrame, changes: DataFrame, keys: Sequence[str]):
@@ -61,7 +71,8 @@ def apply_changes(
     on_change = dict(on_change or {})
     if change_rows is None and max_broadcast_rows:
         change_rows = changes.limit(max_broadcast_rows + 1).count()
-    if max_broadcast_rows and change_rows <= max_broadcast_rows:
+    small = bool(max_broadcast_rows) and change_rows <= max_broadcast_rows
+    if small and change_rows * estimated_row_bytes(changes.schema) <= CHANGES_BROADCAST_BYTES:
         return _apply_broadcast(target, changes, keys, action, soft_delete, codes, on_change)
     j = _joined(target, changes, keys)
     act = F.col(f"__c_{action}")

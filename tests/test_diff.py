@@ -222,3 +222,12 @@ def test_diff_laws(spark, old, new):
     assert parts == len(changes)
     shuffled = d.diff(o.repartition(3).orderBy(F.desc("k")), n.repartition(2), spec)
     assert sorted((tuple(r) for r in shuffled.collect()), key=repr) == _brute(old, new)
+
+
+def test_broadcast_size_estimate():
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
+                           T.StructField("d", T.DecimalType(18, 4))])
+    assert apply_ops.estimated_row_bytes(schema) == 16 + 32 + 8 + 16
+    assert apply_ops.CHANGES_BROADCAST_ROWS * apply_ops.estimated_row_bytes(schema) > apply_ops.CHANGES_BROADCAST_BYTES
