@@ -17,8 +17,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from snapsync.operators.prepare import estimated_row_bytes
 from snapsync.spec import DEL, INS, UPD
 
 # Largest change set (in rows) applied with a broadcast join; a daily change
@@ -28,11 +28,6 @@ CHANGES_BROADCAST_ROWS = 1_000_000
 CHANGES_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def estimated_row_bytes(schema: T.StructType) -> int:
-    """A row's size estimated from its column types (strings at 32 bytes)."""
-    sizes = {T.StringType: 32, T.DecimalType: 16, T.DateType: 4, T.BooleanType: 1, T.IntegerType: 4}
-    return 16 + sum(sizes.get(type(f.dataType), 8) for f in schema.fields)
-
 
 def _joined(target: DataFrame, changes: DataFrame, keys: Sequence[str]):
     t = target.select(*[F.col(c).alias(f"__t_{c}") for c in target.columns], F.lit(True).alias("__t_in"))

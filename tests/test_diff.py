@@ -227,9 +227,11 @@ def test_diff_laws(spark, old, new):
 def test_broadcast_size_estimate():
     from pyspark.sql import types as T
 
+    from snapsync.operators.prepare import estimated_row_bytes
+
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
                            T.StructField("d", T.DecimalType(18, 4))])
-    assert apply_ops.estimated_row_bytes(schema) == 16 + 32 + 8 + 16
-    assert apply_ops.CHANGES_BROADCAST_ROWS * apply_ops.estimated_row_bytes(schema) <= apply_ops.CHANGES_BROADCAST_BYTES
+    assert estimated_row_bytes(schema) == 16 + 32 + 8 + 16
+    assert apply_ops.CHANGES_BROADCAST_ROWS * estimated_row_bytes(schema) <= apply_ops.CHANGES_BROADCAST_BYTES
     wide = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(20)])
-    assert apply_ops.CHANGES_BROADCAST_ROWS * apply_ops.estimated_row_bytes(wide) > apply_ops.CHANGES_BROADCAST_BYTES
+    assert apply_ops.CHANGES_BROADCAST_ROWS * estimated_row_bytes(wide) > apply_ops.CHANGES_BROADCAST_BYTES
