@@ -79,3 +79,16 @@ def test_perpetual_updates_repeat_on_every_run(spark):
     run3 = overrides.run_override_feed(spark, data, f"{work}/run3", old=spark.read.parquet(f"{work}/down2"))
     third = sorted(tuple(r) for r in run3.export.rows.select(*overrides.FEED_COLUMNS[:-1]).collect())
     assert third == rows
+
+
+def test_onhand_changes_ignore_input_order(spark):
+    data = sf_dir(SMALL)
+    detail = read_table(spark, data, "onhand_detail")
+    master = read_table(spark, data, "onhand_master")
+    base = onhand.summary_sync(spark, data)
+    reordered = d.diff(
+        onhand.old_side(master.repartition(5).orderBy(F.desc("loc_sid"))),
+        onhand.new_side(detail.repartition(7, "inv_type").orderBy(F.rand(7))),
+        onhand.ONHAND_SPEC,
+    )
+    assert sorted(map(tuple, base.collect())) == sorted(map(tuple, reordered.collect()))
