@@ -112,3 +112,14 @@ def test_checked_broadcast_falls_back_above_its_bound(spark):
     assert marked is not df
     joined = spark.range(100).join(marked, "id")
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_positive_balances_turn_zero_into_delete(spark):
+    from snapsync.operators import diff as d
+    from snapsync.spec import DiffSpec
+
+    schema = "k string, q double"
+    old = spark.createDataFrame([("a", 5.0), ("b", 0.0), ("c", 3.0), ("e", None)], schema)
+    new = spark.createDataFrame([("a", 0.0), ("b", 4.0), ("c", 3.0), ("e", -1.0)], schema)
+    changes = d.diff(p.positive(old, "q"), p.positive(new, "q"), DiffSpec(keys=("k",)))
+    assert sorted((r["action"], r["k"], r["q"]) for r in changes.collect()) == [("DEL", "a", 5.0), ("INS", "b", 4.0)]
