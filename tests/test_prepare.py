@@ -123,3 +123,17 @@ def test_positive_balances_turn_zero_into_delete(spark):
     new = spark.createDataFrame([("a", 0.0), ("b", 4.0), ("c", 3.0), ("e", -1.0)], schema)
     changes = d.diff(p.positive(old, "q"), p.positive(new, "q"), DiffSpec(keys=("k",)))
     assert sorted((r["action"], r["k"], r["q"]) for r in changes.collect()) == [("DEL", "a", 5.0), ("INS", "b", 4.0)]
+
+
+def test_code_checks_treat_null_as_false_and_count_characters(spark):
+    from snapsync.functions.scalars import has_length, starts_with_digit, upper_equals
+
+    rows = [("1abc", "ÉTÉ", "t"), ("X12", "AB", None), (None, None, "T")]
+    df = spark.createDataFrame(rows, "emp string, code string, status string")
+    got = [
+        tuple(r)
+        for r in df.select(
+            starts_with_digit(F.col("emp")), has_length(F.col("code"), 3), upper_equals(F.col("status"), "T")
+        ).collect()
+    ]
+    assert got == [(True, True, True), (False, False, False), (False, False, True)]
