@@ -235,3 +235,22 @@ def test_broadcast_size_estimate():
     assert apply_ops.CHANGES_BROADCAST_ROWS * estimated_row_bytes(schema) <= apply_ops.CHANGES_BROADCAST_BYTES
     wide = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(20)])
     assert apply_ops.CHANGES_BROADCAST_ROWS * estimated_row_bytes(wide) > apply_ops.CHANGES_BROADCAST_BYTES
+
+
+def test_dedupe_tie_breaks(spark):
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    schema = "part_no string, loc_sid bigint, inv_type string, inv_qty double, action_code string, load_ts timestamp"
+    rows = [
+        ("P", 1, "S", 9.0, "A", t1),
+        ("P", 1, "S", None, "C", t2),
+        ("P", 1, "S", 2.0, None, t2),
+        ("P", 1, "S", 2.0, "A", t2),
+        ("Q", None, "S", 1.0, "A", t1),
+        ("Q", None, "S", 1.0, None, t1),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    got = sorted(
+        (tuple(r) for r in d.dedupe_last_wins(df, ("part_no", "loc_sid", "inv_type"), ("load_ts", "inv_qty", "action_code")).collect()),
+        key=repr,
+    )
+    assert got == [("P", 1, "S", 2.0, "A", t2), ("Q", None, "S", 1.0, "A", t1)]
