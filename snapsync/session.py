@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: adaptive execution with skew-join
 # splitting, UTC time, and no web UI.
@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -33,22 +34,40 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether driver and executors are one process, so that a local folder serves both."""
+    master = spark.sparkContext.master
+    return master.startswith("local") and not master.startswith("local-cluster")
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder all executors share: the session's ``spark.checkpoint.dir``.
 
-    When the session names none, as in a local test, a fresh folder is created
-    and registered as the checkpoint folder.
+    A local session that names none gets a fresh temporary folder, registered as
+    its checkpoint folder. On a cluster such a folder would be a different disk on
+    every executor, so a missing setting is an error there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
+        if not is_one_machine(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="snapsync-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared folder, so a lost executor costs no recomputation.
+
+    Spark deletes the stored rows itself when the frame is no longer used, given
+    ``spark.cleaner.referenceTracking.cleanCheckpoints``.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/snapsync/{job}/{uuid.uuid4().hex}"
