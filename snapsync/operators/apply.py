@@ -1,13 +1,9 @@
 """Applying a change set to a master table by key.
 
-A change set of at most ``CHANGES_BROADCAST_ROWS`` rows and an estimated
-``CHANGES_BROADCAST_BYTES`` (checked) is broadcast: the
-master is scanned once with a left join against it, so the master is never
-shuffled, and a second scan of the master's key columns finds which inserted
-keys already have a stored row. A larger change set meets the master in one
-full outer join on the key. Either way each key is decided in one place, and
-the result is a complete new master, written by the caller as a new version
-instead of over the table being read.
+Master and changes meet in one full outer join on the key, whatever their sizes,
+so each key is decided in one place. Both sides carry a presence marker: a row
+whose columns are all NULL is still a row. The result is a complete new master,
+written by the caller as a new version instead of over the table being read.
 """
 
 from __future__ import annotations
@@ -18,23 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapsync.operators.prepare import estimated_row_bytes
 from snapsync.spec import DEL, INS, UPD
 
-# Largest change set (in rows) applied with a broadcast join; a daily change
-# set is usually far below it, while the master it meets may be very large.
-CHANGES_BROADCAST_ROWS = 1_000_000
-# Largest estimated size of a broadcast change set.
-CHANGES_BROADCAST_BYTES = 256 * 1024 * 1024
-
-
-
-def _joined(target: DataFrame, changes: DataFrame, keys: Sequence[str]):
-    t = target.select(*[F.col(c).alias(f"__t_{c}") for c in target.columns], F.lit(True).alias("__t_in"))
-    c = changes.select(*[F.col(x).alias(f"__c_{x}") for x in changes.columns])
-    cond = reduce(lambda a, b: a & b, [F.col(f"__t_{k}") == F.col(f"__c_{k}") for k in keys])
-    return t.join(c, cond, "full_outer")
-
 
 def apply_changes(
     target: DataFrame,
@@ -44,10 +25,8 @@ def apply_changes(
     soft_delete: str | None = None,
     codes: Mapping[str, str] | None = None,
     on_change: Mapping[str, Column] | None = None,
-    max_broadcast_rows: int = CHANGES_BROADCAST_ROWS,
-    change_rows: int | None = None,
 ) -> DataFrame:
-    """New master after applying ``changes``; columns as in ``target``.
+    """New master after applying ``changes``; columns and types as in ``target``.
 
     Hard form (``soft_delete`` is None): INS adds its row, UPD replaces the row
     with its key, DEL removes it, untouched rows stay.
@@ -57,95 +36,34 @@ def apply_changes(
     gives the new row coded ``codes[UPD]``, DEL keeps the stored row coded
     ``codes[DEL]``; untouched rows, live or tombstoned, keep values and code.
 
-    ``on_change`` gives values for target columns the change set lacks on rows
-    that an INS or UPD wrote (for example a load timestamp); other such columns
-    keep the stored value. ``change_rows``, when the caller already knows it,
-    saves counting the change set to choose the join.
+    A DEL without a stored row gives nothing. A NULL key matches no other key, so
+    stored rows with one always stay. ``on_change`` gives values for target columns
+    the change set lacks on rows that an INS or UPD wrote (for example a load
+    timestamp); other such columns keep the stored value.
     """
     codes = dict(codes or {INS: "A", UPD: "C", DEL: "D"})
     on_change = dict(on_change or {})
-    if change_rows is None and max_broadcast_rows:
-        change_rows = changes.limit(max_broadcast_rows + 1).count()
-    small = bool(max_broadcast_rows) and change_rows <= max_broadcast_rows
-    if small and change_rows * estimated_row_bytes(changes.schema) <= CHANGES_BROADCAST_BYTES:
-        return _apply_broadcast(target, changes, keys, action, soft_delete, codes, on_change)
-    j = _joined(target, changes, keys)
-    act = F.col(f"__c_{action}")
-    written = act.isin(INS, UPD)
-
-    def value(col: str) -> Column:
-        if col == soft_delete:
-            return (
-                F.when(act == INS, F.lit(codes[INS]))
-                .when(act == UPD, F.lit(codes[UPD]))
-                .when(act == DEL, F.lit(codes[DEL]))
-                .otherwise(F.col(f"__t_{col}"))
-            )
-        if col in changes.columns:
-            return F.when(written, F.col(f"__c_{col}")).otherwise(F.col(f"__t_{col}"))
-        if col in on_change:
-            return F.when(written, on_change[col]).otherwise(F.col(f"__t_{col}"))
-        return F.col(f"__t_{col}")
-
-    out = j.select(*[value(c).alias(c) for c in target.columns], act.alias("__act"))
-    if soft_delete is None:
-        out = out.filter(F.col("__act").isNull() | (F.col("__act") != DEL))
-    else:
-        # A DEL without a stored row has nothing to keep as a tombstone.
-        out = out.filter(~((F.col("__act") == DEL) & reduce(lambda a, b: a & b, [F.col(k).isNull() for k in keys])))
-    return out.drop("__act")
-
-
-def _apply_broadcast(
-    target: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    action: str,
-    soft_delete: str | None,
-    codes: Mapping[str, str],
-    on_change: Mapping[str, Column],
-) -> DataFrame:
-    """``apply_changes`` for a small change set: no shuffle of the master."""
-    keys = list(keys)
-    c = F.broadcast(changes.select(*[F.col(x).alias(f"__c_{x}") for x in changes.columns]))
-    cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"__c_{k}") for k in keys])
-    j = target.join(c, cond, "left")
-    act = F.col(f"__c_{action}")
-    written = act.isin(INS, UPD)
+    types = {f.name: f.dataType for f in target.schema.fields}
+    stored = target.select(*[F.col(c).alias(f"__t_{c}") for c in target.columns], F.lit(True).alias("__t_in"))
+    sent = changes.select(
+        F.col(action).alias("__act"), *[F.col(c).cast(types[c]).alias(f"__c_{c}") for c in changes.columns if c in types]
+    )
+    on = reduce(lambda a, b: a & b, [F.col(f"__t_{k}") == F.col(f"__c_{k}") for k in keys])
+    act = F.col("__act")
+    written = F.coalesce(act.isin(INS, UPD), F.lit(False))
 
     def value(col: str) -> Column:
+        kept = F.col(f"__t_{col}")
         if col == soft_delete:
-            return (
-                F.when(act == INS, F.lit(codes[INS]))
-                .when(act == UPD, F.lit(codes[UPD]))
-                .when(act == DEL, F.lit(codes[DEL]))
-                .otherwise(F.col(col))
-            )
+            return reduce(lambda rest, a: F.when(act == a, F.lit(codes[a])).otherwise(rest), (INS, UPD, DEL), kept)
         if col in changes.columns:
-            return F.when(written, F.col(f"__c_{col}")).otherwise(F.col(col))
+            return F.when(written, F.col(f"__c_{col}")).otherwise(kept)
         if col in on_change:
-            return F.when(written, on_change[col]).otherwise(F.col(col))
-        return F.col(col)
+            return F.when(written, on_change[col]).otherwise(kept)
+        return kept
 
-    stored = j.select(*[value(x).alias(x) for x in target.columns], act.alias("__act"))
+    stays = F.col("__t_in").isNotNull()
     if soft_delete is None:
-        stored = stored.filter(F.col("__act").isNull() | (F.col("__act") != DEL))
-    stored = stored.drop("__act")
-
-    # Written changes whose key has no stored row become new rows.
-    fresh_changes = changes.filter(F.col(action).isin(INS, UPD))
-    matched = target.select(*keys).join(F.broadcast(fresh_changes.select(*keys)), keys, "left_semi")
-    fresh = fresh_changes.join(F.broadcast(matched.distinct()), keys, "left_anti")
-    types = {f.name: f.dataType for f in target.schema.fields}
-
-    def new_value(col: str) -> Column:
-        if col == soft_delete:
-            return F.when(F.col(action) == INS, F.lit(codes[INS])).otherwise(F.lit(codes[UPD]))
-        if col in changes.columns:
-            return F.col(col)
-        if col in on_change:
-            return on_change[col]
-        return F.lit(None)
-
-    added = fresh.select(*[new_value(x).cast(types[x]).alias(x) for x in target.columns])
-    return stored.unionByName(added)
+        stays = stays & ~F.coalesce(act == DEL, F.lit(False))
+    joined = stored.join(sent, on, "full_outer").where(written | stays)
+    return joined.select(*[value(c).cast(types[c]).alias(c) for c in target.columns])

@@ -2,8 +2,8 @@
 
 Every function maps DataFrames to a DataFrame with built-in expressions, so
 filters and column lists reach the Parquet scan and the planner picks the join
-and aggregation strategy. Lookups against dimension tables broadcast the
-dimension only after its row count has been checked against a bound.
+and aggregation strategy. Whether a lookup's dimension is broadcast is left to
+the planner, which knows its size from statistics and at run time.
 """
 
 from __future__ import annotations
@@ -13,30 +13,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest dimension (in rows) that lookups will broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-# Largest estimated size of a broadcast dimension.
-BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
-
-
-def estimated_row_bytes(schema: T.StructType) -> int:
-    """A row's size estimated from its column types (strings at 32 bytes)."""
-    sizes = {T.StringType: 32, T.DecimalType: 16, T.DateType: 4, T.BooleanType: 1, T.IntegerType: 4}
-    return 16 + sum(sizes.get(type(f.dataType), 8) for f in schema.fields)
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows and an estimated 256 MB.
-
-    The count runs one small job over the dimension; above the bound the frame
-    is returned unmarked and the join falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    fits = n <= max_rows and n * estimated_row_bytes(df.schema) <= BROADCAST_BYTE_LIMIT
-    return F.broadcast(df) if fits else df
-
 
 def live(df: DataFrame, col: str = "action_code", dead: str = "D") -> DataFrame:
     """Drop tombstones: keep rows whose code is present and not ``dead`` (exact)."""
@@ -93,7 +69,6 @@ def lookup(
     value: str,
     as_: str,
     required: bool = True,
-    max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Attach ``mapping.value`` as ``as_`` where ``df.on = mapping.key``.
 
@@ -103,7 +78,6 @@ def lookup(
     m = mapping.select(F.col(key).alias("__lk"), F.col(value).alias(as_))
     if required:
         m = m.filter(F.col(as_).isNotNull())
-    m = checked_broadcast(m, max_rows)
     how = "inner" if required else "left"
     return df.join(m, F.col(on) == F.col("__lk"), how).drop("__lk")
 

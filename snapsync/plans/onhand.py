@@ -96,13 +96,14 @@ class SyncReport:
 
 
 def run_onhand_sync(
-    spark: SparkSession, data_dir: str, work: str | None, dry_run: bool = False
+    spark: SparkSession, data_dir: str, work: str | None, dry_run: bool = False, master_root: str | None = None
 ) -> tuple[DataFrame, SyncReport | None]:
     """The nightly on-hand sync job.
 
     Reads both tables with declared schemas, diffs, materialises the change set
     once under ``work``, then writes the new master as a version under
-    ``work/onhand_master``: INS rows coded 'A', UPD 'C', DEL kept as 'D'
+    ``master_root`` (by default ``work/onhand_master``). A later run with the same
+    ``master_root`` and a ``work`` folder of its own continues from that version: INS rows coded 'A', UPD 'C', DEL kept as 'D'
     tombstones, returning tombstoned keys revived. Counts are gathered with
     observations during the writes, so reporting costs no extra pass; the
     change and row counts are taken in the writing stages, while the count of
@@ -111,7 +112,7 @@ def run_onhand_sync(
     (rows per side and keys per outcome) and no report.
     """
     detail = read_table(spark, data_dir, "onhand_detail")
-    master_root = f"{work}/onhand_master" if work else None
+    master_root = master_root or (f"{work}/onhand_master" if work else None)
     master = read_current(spark, master_root) if master_root else None
     if master is None:
         master = read_table(spark, data_dir, "onhand_master")
@@ -147,7 +148,6 @@ def run_onhand_sync(
         KEYS,
         soft_delete="action_code",
         on_change={"last_update": F.current_timestamp()},
-        change_rows=c["inserted"] + c["updated"] + c["deleted"],
     ).observe(written_obs, F.count_if(F.col("action_code") != "D").alias("live_rows"))
     master_path = write_version(new_master, master_root)
     new_rows = written_obs.get["live_rows"]
@@ -362,18 +362,23 @@ def rolling_baseline_diff(spark: SparkSession, new_summary: DataFrame, baseline_
     baseline = read_current(spark, baseline_root)
     if baseline is None:
         baseline = initial
-    changes = d.diff(baseline.select(*new_summary.columns), new_summary, ONHAND_SPEC)
-    changes_root = f"{baseline_root}_changes"
-    path = write_version(changes, changes_root)
-    write_version(new_summary, baseline_root)
+    # Summed once: the diff and the next baseline read the stored copy.
+    summary = spark.read.parquet(write_version(new_summary, f"{baseline_root}_summaries"))
+    changes = d.diff(baseline.select(*summary.columns), summary, ONHAND_SPEC)
+    path = write_version(changes, f"{baseline_root}_changes")
+    write_version(summary, baseline_root)
     return spark.read.parquet(path)
 
 
-def rolling_onhand_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-hand summary diffed against the saved baseline (the live master before any run)."""
+def rolling_onhand_baseline_job(spark: SparkSession, data_dir: str, baseline_root: str | None = None) -> DataFrame:
+    """On-hand summary diffed against the saved baseline (the live master before any run).
+
+    Runs that share a ``baseline_root`` each diff against the summary that the one
+    before saved there; without one, a run starts a baseline of its own.
+    """
     detail = read_table(spark, data_dir, "onhand_detail")
     master = read_table(spark, data_dir, "onhand_master")
-    root = f"{run_dir(spark, 'rolling_baseline')}/onhand_baseline"
+    root = baseline_root or f"{run_dir(spark, 'rolling_baseline')}/onhand_baseline"
     return rolling_baseline_diff(spark, new_side(detail), root, old_side(master))
 
 
@@ -535,13 +540,13 @@ def classified_sums(rows: DataFrame, qty: str, parts: DataFrame, sites: DataFram
     """Quantities at RSP sites per prime part, mobility group and override class.
 
     ``rows`` carry part_no, loc_sid and ``qty``. Sites with a mobility group
-    become ``<mob>_RSP`` locations (a small, size-checked broadcast).
+    become ``<mob>_RSP`` locations (a small table).
     """
     rsp = sites.filter(F.col("mob").isNotNull()).select(
         F.col("loc_sid").alias("__loc"), F.concat(F.col("mob"), F.lit("_RSP")).alias("rsp_location")
     )
     joined = rows.join(rsp_classes(parts), F.col("part_no") == F.col("__part"), "inner").join(
-        p.checked_broadcast(rsp), F.col("loc_sid") == F.col("__loc"), "inner"
+        rsp, F.col("loc_sid") == F.col("__loc"), "inner"
     )
     out = p.summarize(joined, ("prime_part_no", "rsp_location", "override_type"), {"qty_on_hand": qty})
     return out.select(F.col("prime_part_no").alias("part_no"), "rsp_location", "override_type", "qty_on_hand")
@@ -620,7 +625,7 @@ def join_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("loc_sid").alias("__loc"), "spo_location", "loc_type"
     )
     rows = master.join(parts, F.col("part_no") == F.col("__part"), "inner").join(
-        p.checked_broadcast(sites), F.col("loc_sid") == F.col("__loc"), "inner"
+        sites, F.col("loc_sid") == F.col("__loc"), "inner"
     )
     return rows.select(
         "part_no", "loc_sid", "sum_inv_qty", "nomenclature", "item_type", "prime_part_no", "spo_location", "loc_type"

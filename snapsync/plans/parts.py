@@ -124,9 +124,12 @@ DIFF_UPDATES_SQL = f"SELECT {_COLS} FROM ({SNAPSHOT_DIFF_SQL}) WHERE action = 'U
 
 
 def write_bucketed(df: DataFrame, table: str, path: str, keys, buckets: int) -> DataFrame:
-    """Store ``df`` as a table bucketed and sorted by ``keys``; return the stored table."""
+    """Store ``df`` as a table bucketed and sorted by ``keys``; return the stored table.
+
+    Rows are dealt by key first, so every bucket is one file.
+    """
     (
-        df.write.bucketBy(buckets, *keys)
+        df.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
         .sortBy(*keys)
         .option("path", path)
         .mode("errorifexists")
@@ -148,8 +151,13 @@ def bucketed_diff(spark: SparkSession, old: DataFrame, new: DataFrame, spec: Dif
     return d.diff(o, n, spec)
 
 
-def diff_bucketed(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
-    """The part snapshot diff over sides stored bucketed and sorted by part_no."""
+def diff_bucketed(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """The part snapshot diff over sides stored bucketed and sorted by part_no.
+
+    There are as many buckets as the session has shuffle partitions, a setting that
+    follows the data's size.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     old, new = sides(spark, data_dir)
     return bucketed_diff(spark, old, new, FULL_SPEC, run_dir(spark, "diff_bucketed"), buckets)
 
@@ -208,9 +216,10 @@ def force_spec(last_run) -> DiffSpec:
 
 
 def compare_force_update(spark: SparkSession, data_dir: str, last_run=None) -> DataFrame:
-    """Part updates plus equal rows flagged for a forced resend since the last run."""
-    if last_run is None:
-        last_run = last_run_start(spark, data_dir)
+    """Part updates plus equal rows flagged for a forced resend since ``last_run``.
+
+    Without a last run nothing is forced; ``last_run_start`` gives the stored master's.
+    """
     spec = force_spec(last_run)
     old, new = sides(spark, data_dir)
     pairs = d.paired(old, new, spec, how="inner")
@@ -223,11 +232,11 @@ def compare_force_update(spark: SparkSession, data_dir: str, last_run=None) -> D
 _FEED_DIFF = " OR ".join(
     f"o.{c} IS DISTINCT FROM n.{c}" for c in COLUMNS if c not in ("part_no", "last_update", "force_flag")
 )
+# Reference SQL without a last run.
 COMPARE_FORCE_UPDATE_SQL = f"""
-SELECT n.part_no, NOT ({_FEED_DIFF}) AS forced
+SELECT n.part_no, false AS forced
 FROM ({OLD_PARTS_SQL}) o JOIN spare_part n ON o.part_no = n.part_no
-WHERE ({_FEED_DIFF})
-   OR (upper(n.force_flag) = 'Y' AND n.last_update >= (SELECT max(last_update) FROM part_master))
+WHERE {_FEED_DIFF}
 """
 
 
@@ -325,23 +334,26 @@ def part_master_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes
 
 
-def sync_until_quiet(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
+def sync_until_quiet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the part master sync against its own output until a round changes nothing.
 
     Each round's master is a new version. Only the per-round counts reach the
-    driver. Raises if the sync is still not quiet after ``max_rounds``.
+    driver. Raises if a round changes as much as the one before, which means that
+    the changes do not settle.
     """
     staged = read_table(spark, data_dir, "spare_part")
     root = f"{run_dir(spark, 'sync_until_quiet')}/part_master"
     master = read_table(spark, data_dir, "part_master")
-    rounds = []
-    for n in range(1, max_rounds + 1):
+    rounds: list[tuple] = []
+    while True:
         _, counts, path = sync_part_master(spark, master, staged, root)
-        rounds.append((n, counts.inserted, counts.updated, counts.deleted))
-        if counts.inserted == counts.updated == counts.deleted == 0:
+        found = (counts.inserted, counts.updated, counts.deleted)
+        if rounds and any(found) and found == rounds[-1][1:]:
+            raise RuntimeError(f"the part master sync does not settle: round {len(rounds) + 1} repeats {found}")
+        rounds.append((len(rounds) + 1, *found))
+        if not any(found):
             return spark.createDataFrame(rounds, "round int, inserted bigint, updated bigint, deleted bigint")
         master = spark.read.parquet(path)
-    raise RuntimeError(f"part master sync not quiet after {max_rounds} rounds")
 
 
 def part_replay_script(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,19 +175,20 @@ def test_soft_delete_revives_returning_key(spark):
     changes = spark.createDataFrame(
         [("INS", "b", 5), ("DEL", "c", 3)], "action string, k string, v int"
     )
-    for bound in (100, 0):
-        applied = apply_ops.apply_changes(master, changes, ["k"], soft_delete="action_code", max_broadcast_rows=bound)
-        assert sorted(tuple(r) for r in applied.collect()) == [("a", 1, "A"), ("b", 5, "A"), ("c", 3, "D")]
+    applied = apply_ops.apply_changes(master, changes, ["k"], soft_delete="action_code")
+    assert sorted(tuple(r) for r in applied.collect()) == [("a", 1, "A"), ("b", 5, "A"), ("c", 3, "D")]
 
 
-def test_small_change_set_does_not_shuffle_the_master(spark):
-    master = spark.range(1000).selectExpr("id AS k", "id * 2 AS v")
-    changes = spark.createDataFrame([("UPD", 3, 7), ("INS", 5000, 1)], "action string, k bigint, v bigint")
-    out = apply_ops.apply_changes(master, changes, ["k"])
-    text = out._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text
-    got = {r["k"]: r["v"] for r in out.collect()}
-    assert len(got) == 1001 and got[3] == 7 and got[5000] == 1
+def test_apply_keeps_rows_without_a_key_and_the_masters_types(spark):
+    schema = "k bigint, v int, note string, action_code string"
+    master = spark.createDataFrame([(None, 1, "no key", "A"), (None, None, None, None), (1, 1, "x", "A"), (2, 2, "y", "D"), (3, 3, "z", "A")], schema)
+    changes = spark.createDataFrame([("UPD", 1.0, 7.0), ("INS", 2.0, 8.0), ("DEL", 3.0, 3.0), ("DEL", 9.0, 9.0)], "action string, k double, v double")
+    soft = apply_ops.apply_changes(master, changes, ["k"], soft_delete="action_code")
+    assert soft.schema.simpleString() == master.schema.simpleString()
+    kept = {(None, 1, "no key", "A"), (None, None, None, None)}
+    assert {tuple(r) for r in soft.collect()} == kept | {(1, 7, "x", "C"), (2, 8, "y", "A"), (3, 3, "z", "D")}
+    hard = apply_ops.apply_changes(master.drop("action_code"), changes, ["k"])
+    assert {tuple(r) for r in hard.collect()} == {r[:3] for r in kept} | {(1, 7, "x"), (2, 8, "y")}
 
 
 # Laws over random small snapshots: key 0-7, two nullable body columns.
@@ -215,28 +216,14 @@ def test_diff_laws(spark, old, new):
     flip = {"INS": "DEL", "DEL": "INS"}
     assert {(flip[r[0]], r[1:]) for r in changes if r[0] != "UPD"} == swapped
     assert d.diff(n, n, spec).count() == 0
-    for bound in (100, 0):
-        applied = apply_ops.apply_changes(o, d.diff(o, n, spec), ["k"], max_broadcast_rows=bound)
-        assert sorted(tuple(r) for r in applied.collect()) == sorted(new)
+    applied = apply_ops.apply_changes(o, d.diff(o, n, spec), ["k"])
+    assert sorted(tuple(r) for r in applied.collect()) == sorted(new)
     parts = d.inserts(o, n, spec).count() + d.deletes(o, n, spec).count() + d.updates(o, n, spec).count()
     assert parts == len(changes)
     shuffled = d.diff(o.repartition(3).orderBy(F.desc("k")), n.repartition(2), spec)
     assert sorted((tuple(r) for r in shuffled.collect()), key=repr) == _brute(old, new)
 
 
-def test_broadcast_size_estimate():
-    from pyspark.sql import types as T
-
-    from snapsync.operators.prepare import estimated_row_bytes
-
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
-                           T.StructField("d", T.DecimalType(18, 4))])
-    assert estimated_row_bytes(schema) == 16 + 32 + 8 + 16
-    assert apply_ops.CHANGES_BROADCAST_ROWS * estimated_row_bytes(schema) <= apply_ops.CHANGES_BROADCAST_BYTES
-    wide = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(20)])
-    assert apply_ops.CHANGES_BROADCAST_ROWS * estimated_row_bytes(wide) > apply_ops.CHANGES_BROADCAST_BYTES
-
-
 def test_dedupe_tie_breaks(spark):
     t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
     schema = "part_no string, loc_sid bigint, inv_type string, inv_qty double, action_code string, load_ts timestamp"

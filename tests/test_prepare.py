@@ -105,15 +105,6 @@ def test_export_appends_to_the_shared_manifest(spark):
     assert spark.read.text(second.file_path).first()["value"] == '"a", "INS", 2'
 
 
-def test_checked_broadcast_falls_back_above_its_bound(spark):
-    df = spark.range(10)
-    assert p.checked_broadcast(df, max_rows=5) is df
-    marked = p.checked_broadcast(df, max_rows=50)
-    assert marked is not df
-    joined = spark.range(100).join(marked, "id")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-
-
 def test_positive_balances_turn_zero_into_delete(spark):
     from snapsync.operators import diff as d
     from snapsync.spec import DiffSpec
