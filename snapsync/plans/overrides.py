@@ -291,7 +291,7 @@ class FeedRun:
 
 
 def run_override_feed(spark: SparkSession, data_dir: str, work: str, old: DataFrame | None = None,
-                      batch_log: DataFrame | None = None) -> FeedRun:
+                      batch_log: DataFrame | None = None, manifest_path: str | None = None) -> FeedRun:
     """One override feed run: change file written, manifest appended, report counted.
 
     ``old`` replaces the downstream side (for a rerun against updated rows).
@@ -302,7 +302,7 @@ def run_override_feed(spark: SparkSession, data_dir: str, work: str, old: DataFr
     cap = p.parameter_value(read_table(spark, data_dir, "job_param"), CAP_PARAMETER)
     rows = feed_changes(old_side, new_side, cap)
     log = batch_log if batch_log is not None else read_table(spark, data_dir, "batch_log")
-    export = export_changes(spark, rows, list(FEED_COLUMNS), log, INTERFACE, work)
+    export = export_changes(spark, rows, list(FEED_COLUMNS), log, INTERFACE, work, manifest_path=manifest_path)
     report = export.rows.agg(
         F.count_if(F.col("action") == INS).alias("inserted"),
         F.count_if(F.col("action") == UPD).alias("updated"),

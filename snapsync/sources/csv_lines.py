@@ -9,19 +9,30 @@ examined, so a short or long line is never hidden by column pruning.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A comma followed by an even number of quotes up to the end of the line lies outside quotes.
-SEPARATOR_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-def raw_fields(line: Column) -> Column:
-    """The line's fields as written, quotes included; an empty line has one empty field."""
-    return F.split(line, SEPARATOR_OUTSIDE_QUOTES, -1)
+def raw_fields(line: Column, separator: str = ",", quote: str = '"') -> Column:
+    """The line's fields as written, quotes included; an empty line has one empty field.
+
+    Between quotes, every second piece lies outside of them. Only there a separator
+    ends a field, so one pass over the line is enough, however many quotes it has.
+    """
+    end = "\n"
+    pieces = F.split(line, re.escape(quote), -1)
+    outside = F.transform(pieces, lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(separator), F.lit(end))).otherwise(piece))
+    return F.split(F.array_join(outside, quote), end, -1)
+
+
+def is_closed(line: Column, quote: str = '"') -> Column:
+    """Whether every quote in the line has its partner."""
+    return F.size(F.split(line, re.escape(quote), -1)) % 2 == 1
 
 
 def field_value(raw: Column) -> Column:
@@ -41,10 +52,13 @@ def with_field_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def rejects(lines: DataFrame, expected: int, header_lines: int = 1) -> DataFrame:
-    """Data lines whose field count differs from ``expected``: file_name, line_no, field_count."""
+    """Data lines that damage their file: file_name, line_no, field_count.
+
+    A line is damaged if its field count differs from ``expected`` or a quote stays open.
+    """
     data = lines.filter(F.col("line_no") > header_lines)
     counted = with_field_counts(data)
-    return counted.filter(F.col("field_count") != expected).select("file_name", "line_no", "field_count")
+    return counted.filter((F.col("field_count") != expected) | ~is_closed(F.col("line"))).select("file_name", "line_no", "field_count")
 
 
 def good_lines(lines: DataFrame, expected: int, header_lines: int = 1) -> DataFrame:
@@ -62,7 +76,8 @@ def parse(lines: DataFrame, names: Sequence[str], types: dict[str, T.DataType] |
     for i, name in enumerate(names):
         col = F.get(fields, i)
         if name in types:
-            col = col.cast(types[name])
+            # A quoted empty number is as absent as an unquoted one.
+            col = F.when(col != "", col).cast(types[name])
         cols.append(col.alias(name))
     return lines.select("file_name", "line_no", *cols)
 

@@ -32,6 +32,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def versions(spark: SparkSession, root: str, complete_only: bool = True) -> list[int]:
     """Versions under ``root``, ascending; by default only complete ones."""
     fs, p = _fs(spark, root)

@@ -9,7 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from helpers import sf_dir
+from pyspark.sql import types as T
+
 from snapsync.plans import loads
+from snapsync.sources import csv_lines
 
 FIELDS = 5
 
@@ -54,3 +57,26 @@ def test_rerun_does_not_load_a_file_twice(spark):
     once = spark.read.parquet(staging).count()
     loads.run_csv_load(spark, data_dir, staging, typed=True)
     assert spark.read.parquet(staging).count() == once > 0
+
+
+def _lines(spark, *lines: str):
+    """One made-up file with a header and the given lines."""
+    rows = [("f", n, line) for n, line in enumerate(("a,b", *lines), 1)]
+    return spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+
+
+def test_open_quotes_damage_a_file(spark):
+    rejected = csv_lines.rejects(_lines(spark, '1,2', '"1,2', '1,"2', '"1,""",2'), 2)
+    assert sorted(tuple(r) for r in rejected.collect()) == [("f", 3, 1), ("f", 4, 2)]
+
+
+def test_a_line_may_have_very_many_quotes(spark):
+    lines = _lines(spark, '"' + '""' * 20_000 + '",2')
+    assert csv_lines.rejects(lines, 2).count() == 0
+    row = csv_lines.parse(csv_lines.good_lines(lines, 2), ["a", "b"]).first()
+    assert row["a"] == '"' * 20_000 and row["b"] == "2"
+
+
+def test_a_quoted_empty_number_is_null(spark):
+    parsed = csv_lines.parse(_lines(spark, '"",""').where("line_no = 2"), ["a", "b"], {"b": T.LongType()})
+    assert tuple(parsed.first())[2:] == ("", None)
