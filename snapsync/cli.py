@@ -4,8 +4,10 @@
     spark-submit --master yarn snapsync/cli.py override-feed --data ... --work ...
     python -m snapsync preset --preset rsp --old /snap/rsp/v1 --new /snap/rsp/v2 --work ... --dry-run
 
-Each job reads the stored tables under ``--data`` and writes only under
-``--work`` (a new folder per run), then prints its report as one JSON line.
+Each job reads the stored tables under ``--data`` and writes under ``--work`` (a
+new folder per run), then prints its report as one JSON line. ``--state`` names a
+folder that stays from run to run: syncs continue from the master version the last
+run left there, and feeds take the next batch number from its manifest.
 The Spark session comes from the environment (spark-submit or a local
 default), so cluster settings stay with the cluster.
 """
@@ -26,10 +28,24 @@ def _counts(changes: DataFrame) -> dict:
     return d.change_counts(changes).first().asDict()
 
 
+def _state(args, name: str) -> str | None:
+    """Folder of a table that stays from run to run, if there is one."""
+    return f"{args.state.rstrip('/')}/{name}" if args.state else None
+
+
+def _batches(spark: SparkSession, args) -> DataFrame:
+    """All batches so far: the stored manifest and what earlier runs added in the state folder."""
+    from snapsync.sources.tables import path_exists, read_table
+
+    log, added = read_table(spark, args.data, "batch_log"), _state(args, "batch_log")
+    return log.unionByName(spark.read.parquet(added)) if added and path_exists(spark, added) else log
+
+
 def _onhand(spark: SparkSession, args) -> dict:
     from snapsync.plans import onhand
 
-    changes, report = onhand.run_onhand_sync(spark, args.data, None if args.dry_run else args.work, args.dry_run)
+    work = None if args.dry_run else args.work
+    changes, report = onhand.run_onhand_sync(spark, args.data, work, args.dry_run, _state(args, "onhand_master"))
     if report is None:
         return changes.first().asDict()
     return {k: v for k, v in vars(report).items()}
@@ -37,11 +53,14 @@ def _onhand(spark: SparkSession, args) -> dict:
 
 def _parts(spark: SparkSession, args) -> dict:
     from snapsync.plans import parts
-    from snapsync.sources.tables import read_table
+    from snapsync.sources.tables import read_current, read_table
 
-    master = read_table(spark, args.data, "part_master")
+    root = _state(args, "part_master") or f"{args.work}/part_master"
+    master = read_current(spark, root)
+    if master is None:
+        master = read_table(spark, args.data, "part_master")
     staged = read_table(spark, args.data, "spare_part")
-    _, counts, path = parts.sync_part_master(spark, master, staged, f"{args.work}/part_master")
+    _, counts, path = parts.sync_part_master(spark, master, staged, root)
     return {**counts.asDict(), "master_path": path}
 
 
@@ -57,7 +76,8 @@ def _part_feed(spark: SparkSession, args) -> dict:
 def _override_feed(spark: SparkSession, args) -> dict:
     from snapsync.plans import overrides
 
-    run = overrides.run_override_feed(spark, args.data, args.work)
+    manifest = _state(args, "batch_log")
+    run = overrides.run_override_feed(spark, args.data, args.work, batch_log=_batches(spark, args), manifest_path=manifest)
     return {**run.report.first().asDict(), "file": run.export.file_path}
 
 
@@ -107,6 +127,9 @@ def _preset(spark: SparkSession, args) -> dict:
     return dict(vars(run))
 
 
+# Jobs that can count their changes without writing anything.
+DRY_RUNS = ("onhand-sync", "preset")
+
 JOBS: dict[str, Callable[[SparkSession, argparse.Namespace], dict]] = {
     "preset": _preset,
     "onhand-sync": _onhand,
@@ -125,7 +148,8 @@ def parser() -> argparse.ArgumentParser:
     ap.add_argument("job", choices=sorted(JOBS))
     ap.add_argument("--data", default="", help="folder holding the stored tables as <name>.parquet")
     ap.add_argument("--work", required=True, help="new folder for this run's outputs")
-    ap.add_argument("--dry-run", action="store_true", help="count changes without writing (onhand-sync)")
+    ap.add_argument("--dry-run", action="store_true", help=f"count changes without writing ({', '.join(DRY_RUNS)})")
+    ap.add_argument("--state", help="folder kept from run to run (onhand-sync, part-sync, override-feed)")
     ap.add_argument("--as-of", help="run date for end-dated deletes, YYYY-MM-DD (part-feed, preset)")
     ap.add_argument("--preset", help="preset name (preset)")
     ap.add_argument("--old", help="old snapshot, a Parquet path (preset)")
@@ -139,6 +163,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser().parse_args(argv)
     if args.job != "preset" and not args.data:
         raise SystemExit(f"{args.job} needs --data")
+    if args.dry_run and args.job not in DRY_RUNS:
+        raise SystemExit(f"{args.job} has no dry run")
     spark = spark or SparkSession.builder.appName(f"snapsync-{args.job}").getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     report = JOBS[args.job](spark, args)

@@ -50,3 +50,18 @@ def test_preset_from_snapshot_paths(spark):
     assert (dry["inserted"], dry["updated"], dry["deleted"]) == (1, 0, 1)
     real = cli.main(args, spark=spark)
     assert os.path.isdir(real["sink_path"])
+
+
+def test_runs_continue_from_the_state_folder(spark):
+    state = tempfile.mkdtemp(prefix="snapsync-state-")
+    run = lambda job: cli.main([job, "--data", sf_dir("sf0.001"), "--work", _work(), "--state", state], spark=spark)
+    for job in ("onhand-sync", "part-sync"):
+        first, second = run(job), run(job)
+        assert first["inserted"] > 0
+        assert (second["inserted"], second["updated"], second["deleted"]) == (0, 0, 0)
+    assert run("override-feed")["batch"] + 1 == run("override-feed")["batch"]
+
+
+def test_jobs_without_a_dry_run_refuse_it(spark):
+    with pytest.raises(SystemExit):
+        cli.main(["user-sync", "--data", sf_dir("sf0.001"), "--work", _work(), "--dry-run"], spark=spark)
