@@ -9,11 +9,11 @@ from snapsync.session import checkpointed
 
 
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """The smallest member of every linked node's component: columns ``node`` and ``root``.
+    """The smallest member of every node's component: columns ``node`` and ``root``.
 
+    Nodes that are the smallest of their component, alone or not, are left out.
     ``links`` are undirected; order, repeats and links of a node to itself do not
-    matter, links with a null end are ignored, and nodes without any link are not
-    in the result. Each pass first hangs all larger neighbours of a node on its
+    matter, and links with a null end are ignored. Each pass first hangs all larger neighbours of a node on its
     smallest neighbour and then does the same with the smaller ones, so long
     chains shrink by more than half a pass and every component ends as a star
     around its smallest node. A node with very many links meets them in a

@@ -28,6 +28,8 @@ FEATURES = 1 << 12
 TAIL = 0.001
 # Rejection distance as a multiple of the distance that the tail begins at.
 SLACK = 1.25
+# Texts for each cluster at the least; smaller clusters would lie closer to their own texts than to others.
+CLUSTERED = 50
 # The distance of a text with fewer n-grams says too little to reject it.
 TELLING = 100
 
@@ -124,7 +126,7 @@ def train(labelled: DataFrame, per_language: int = 500, clusters: int = 4) -> La
     centres, languages, least = [], [], []
     for language in sorted(set(labels)):
         own = v[labels == language]
-        found = _clusters(own, clusters)
+        found = _clusters(own, min(clusters, max(1, len(own) // CLUSTERED)))
         nearest = (own @ found.T).max(axis=1)
         centres.append(found)
         languages += [str(language)] * len(found)

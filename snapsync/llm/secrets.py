@@ -102,13 +102,15 @@ def labelled_samples(docs: DataFrame, documents: int = 2000, random_tokens: int
     """Labelled tokens to train from.
 
     Ordinary identifiers are the words of up to ``documents`` texts, chosen by a
-    hash of their id, outside of what the rules find. Random strings are the
+    hash of their id, outside of what the rules find; long ones with digits are left
+    out, since they may be secrets. Random strings are the
     hexadecimal and base-64 forms of ``random_tokens`` digests of numbers.
     """
     chosen = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     text = F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), rf"{ACCESS}|{HEX}", " ")
     words = F.regexp_extract_all(text, F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))
     ordinary = docs.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").select(F.explode(words).alias("token"), F.lit(False).alias("is_random"))
+    ordinary = ordinary.where("char_length(token) < 20 or not rlike(token, '[0-9]')")
     digest = F.sha2(F.col("id").cast("string"), 256)
     forms = F.array(digest, F.regexp_replace(F.base64(F.unhex(digest)), "=+$", ""))
     return ordinary.union(docs.sparkSession.range(random_tokens).select(F.explode(forms), F.lit(True)))
