@@ -1,9 +1,9 @@
 """Exact n-gram Jaccard join of whole texts, grouped into classes of linked documents.
 
-All word n-grams of the corpus have one global order: rarest first. Two sets
-that overlap enough must share an n-gram among their first few in that order,
-so only documents that share such an early n-gram are compared. The order is
-cut into fragments by rarity. The overlap of a pair is counted in every fragment
+All word n-grams of the corpus have one global order: rarest first, by the power of
+two of the number of documents that have them. Two sets that overlap enough must
+share an n-gram among their first few in that order, so only documents that share
+such an early n-gram are compared. The order is cut into fragments by rarity. The overlap of a pair is counted in every fragment
 on its own and the counts are summed per pair, so that neither a very long text
 nor a text compared with many others is handled as one piece.
 
@@ -14,9 +14,9 @@ The steps:
    in a third of all documents so costs one entry per chunk.
 2. The counting tasks return the n-grams that occur in two documents or more to
    the chunks. Unique n-grams end here; they only add to the size of their sets.
-3. Equal sets become one class. The classes that share an early n-gram are each
-   compared with one of them, the one that has it earliest.
-4. Classes that share an early n-gram and are not yet connected are compared
+3. Equal sets become one. Those that share an early n-gram are each compared with
+   one of them, the one that has it earliest.
+4. Sets that share an early n-gram and are not yet connected are compared
    pair by pair, so no link that joins two groups is missed.
 """
 
@@ -38,7 +38,7 @@ from snapsync.session import checkpointed
 # Marks an entry that several documents of a chunk share; the other bits count them.
 SHARED = 1 << 15
 _SENT = "part int, chunk long, grams binary, docs binary, meta binary"
-_BACK = "chunk long, grams binary, docs binary, counts binary, meta binary"
+_BACK = "chunk long, begin long, grams binary, docs binary, rarity binary, meta binary"
 _SETS = (
     "doc_id long, n_shingles long, class binary, early array<struct<gram: long, place: int>>, "
     "fragments array<struct<rarity: int, grams: array<long>>>"
@@ -91,9 +91,31 @@ def _unpack(packed: bytes, *kinds: type) -> list[np.ndarray]:
     return [np.frombuffer(packed[a:b], k) for a, b, k in zip(starts, ends.tolist(), kinds)]
 
 
+def _ranges(parts: int) -> tuple[int, int]:
+    """Bits of a hash that are kept, and the width of each of ``parts`` ranges of hashes.
+
+    Within its range, every hash fits into six bytes.
+    """
+    bits = min(64, 48 + parts.bit_length() - 1)
+    return bits, -(-(1 << bits) // parts)
+
+
+def _squeeze(ordered: np.ndarray, begin: int) -> bytes:
+    """Ascending hashes of one range as six-byte differences, the lowest bytes of all first."""
+    steps = np.diff(ordered, prepend=np.uint64(begin))
+    return steps.view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
+
+
+def _spread(squeezed: bytes, begin: int) -> np.ndarray:
+    """The hashes that ``_squeeze`` got."""
+    steps = np.zeros((len(squeezed) // 6, 8), np.uint8)
+    steps[:, :6] = np.frombuffer(squeezed, np.uint8).reshape(6, -1).T
+    return steps.view(np.uint64).reshape(-1).cumsum(dtype=np.uint64) + np.uint64(begin)
+
+
 def _send(words: int, parts: int):
     """Chunks of documents to packed n-grams by hash range."""
-    span = np.uint64((1 << 64) // parts + 1)
+    bits, span = _ranges(parts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
@@ -106,6 +128,7 @@ def _send(words: int, parts: int):
                     for a, b in zip((sizes.cumsum() - sizes).tolist(), sizes.cumsum().tolist())
                 )
                 docs = np.repeat(np.arange(part.rows, dtype=np.uint16), sizes)
+                grams = grams >> np.uint64(64 - bits)
                 order = np.argsort(grams)
                 grams, docs = grams[order], docs[order]
                 runs = _runs(grams)
@@ -119,9 +142,9 @@ def _send(words: int, parts: int):
                     np.frombuffer(digests, np.uint8), grams[inside], docs[inside],
                 )
                 distinct, entry = grams[runs[:-1]], entry.astype(np.uint16)
-                at = np.searchsorted(distinct // span, np.arange(parts + 1, dtype=np.uint64))
+                at = np.searchsorted(distinct // np.uint64(span), np.arange(parts + 1, dtype=np.uint64))
                 rows = [
-                    (p, distinct[a:b].tobytes(), entry[a:b].tobytes(), None)
+                    (p, _squeeze(distinct[a:b], p * span), entry[a:b].tobytes(), None)
                     for p, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist()))
                     if b > a
                 ]
@@ -139,35 +162,47 @@ def _send(words: int, parts: int):
     return run
 
 
-def _count(table: pa.Table) -> pa.Table:
-    """N-grams of one hash range that two documents or more have, returned to their chunks with the count."""
-    chunks = table["chunk"].to_pylist()
-    packed = table["grams"].to_pylist()
-    grams = np.frombuffer(b"".join(packed), np.uint64)
-    docs = np.frombuffer(b"".join(table["docs"].to_pylist()), np.uint16)
-    source = np.repeat(np.arange(len(chunks)), [len(x) // 8 for x in packed])
-    order = np.argsort(grams)
-    grams, docs, source = grams[order], docs[order], source[order]
-    runs = _runs(grams)
-    weight = np.where(docs & SHARED, docs & (SHARED - 1), 1).astype(np.int64)
-    totals = np.add.reduceat(weight, runs[:-1]) if len(grams) else weight
-    totals = np.repeat(totals, np.diff(runs))
-    kept = np.flatnonzero(totals > 1)
-    kept = kept[np.argsort(source[kept], kind="stable")]
-    grams, docs, totals = grams[kept], docs[kept], totals[kept]
-    at = np.searchsorted(source[kept], np.arange(len(chunks) + 1)).tolist()
-    rows = [
-        (chunk, grams[a:b].tobytes(), docs[a:b].tobytes(), totals[a:b].tobytes(), meta)
-        for chunk, meta, a, b in zip(chunks, table["meta"].to_pylist(), at[:-1], at[1:])
-        if b > a or meta is not None
-    ]
-    columns = list(zip(*rows)) or [[]] * 5
-    kinds = [pa.int64()] + [pa.binary()] * 4
-    return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["chunk", "grams", "docs", "counts", "meta"])
+def _count(parts: int):
+    """N-grams of one hash range that two documents or more have, returned to their chunks with their rarity."""
+    _, span = _ranges(parts)
+
+    def run(table: pa.Table) -> pa.Table:
+        begin = table["part"][0].as_py() * span
+        chunks = table["chunk"].to_pylist()
+        packed = [_spread(x, begin) for x in table["grams"].to_pylist()]
+        grams = np.concatenate(packed)
+        docs = np.frombuffer(b"".join(table["docs"].to_pylist()), np.uint16)
+        source = np.repeat(np.arange(len(chunks)), [len(x) for x in packed])
+        order = np.argsort(grams)
+        grams, docs, source = grams[order], docs[order], source[order]
+        runs = _runs(grams)
+        weight = np.where(docs & SHARED, docs & (SHARED - 1), 1).astype(np.int64)
+        totals = np.add.reduceat(weight, runs[:-1]) if len(grams) else weight
+        # The order of n-grams needs their count only to the power of two.
+        rarity = np.repeat(np.frexp(totals.astype(np.float64))[1].astype(np.uint8), np.diff(runs))
+        kept = np.flatnonzero(rarity > 1)
+        kept = kept[np.argsort(source[kept], kind="stable")]
+        grams, docs, rarity = grams[kept], docs[kept], rarity[kept]
+        at = np.searchsorted(source[kept], np.arange(len(chunks) + 1)).tolist()
+        rows = [
+            (chunk, begin, _squeeze(grams[a:b], begin), docs[a:b].tobytes(), rarity[a:b].tobytes(), meta)
+            for chunk, meta, a, b in zip(chunks, table["meta"].to_pylist(), at[:-1], at[1:])
+            if b > a or meta is not None
+        ]
+        columns = list(zip(*rows)) or [[]] * 6
+        columns[1] = np.array(columns[1], np.uint64).view(np.int64)
+        kinds = [pa.int64()] * 2 + [pa.binary()] * 4
+        names = ["chunk", "begin", "grams", "docs", "rarity", "meta"]
+        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+    return run
 
 
 def _sets(percent: int):
-    """A chunk's documents with the n-grams they share with others, in the global order."""
+    """A chunk's documents with the n-grams they share with others, in the global order.
+
+    Of documents with equal sets, the first has the n-grams.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         (meta,) = [m for m in table["meta"].to_pylist() if m is not None]
@@ -175,25 +210,28 @@ def _sets(percent: int):
             meta, np.int64, np.bool_, np.int64, np.uint8, np.uint64, np.uint16
         )
         joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        grams, docs, counts = joined("grams", np.uint64), joined("docs", np.uint16), joined("counts", np.int64)
+        begins = np.asarray(table["begin"]).view(np.uint64).tolist()
+        grams = np.concatenate([_spread(x, begin) for x, begin in zip(table["grams"].to_pylist(), begins)])
+        docs, rarity = joined("docs", np.uint16), joined("rarity", np.uint8)
         # An entry of several documents stands for all of them here.
         several = (docs & SHARED) > 0
         order = np.argsort(grams[several])
-        known, known_counts = grams[several][order], counts[several][order]
+        known, known_rarity = grams[several][order], rarity[several][order]
         grams = np.concatenate((grams[~several], shared_grams))
         docs = np.concatenate((docs[~several], shared_docs))
         places = np.searchsorted(known, shared_grams)
-        counts = np.concatenate((counts[~several], known_counts[places] if len(known) else counts[:0]))
-        order = np.lexsort((grams, counts, docs))
-        grams, docs, counts = grams[order].view(np.int64), docs[order], counts[order]
-        rarity = np.frexp(counts.astype(np.float64))[1]
+        rarity = np.concatenate((rarity[~several], known_rarity[places] if len(known) else rarity[:0]))
+        order = np.lexsort((grams, rarity, docs))
+        grams, docs, rarity = grams[order].view(np.int64), docs[order], rarity[order]
         at = np.searchsorted(docs, np.arange(len(sizes) + 1))
         unique = sizes - np.diff(at)
         early = sizes - (percent * sizes + 99) // 100 + 1
-        rows = []
+        names = [digests[16 * i : 16 * i + 16].tobytes() for i in range(len(sizes))]
+        rows, seen = [], set()
         for i, (a, b, alone, first) in enumerate(zip(at[:-1].tolist(), at[1:].tolist(), unique.tolist(), early.tolist())):
             places = fragments = None
-            if first > alone and b > a:
+            if first > alone and b > a and names[i] not in seen:
+                seen.add(names[i])
                 places = [{"gram": g, "place": alone + k} for k, g in enumerate(grams[a : min(b, a + first - alone)].tolist())]
                 cuts = (_runs(rarity[a:b]) + a).tolist()
                 fragments = [{"rarity": int(rarity[x]), "grams": grams[x:y]} for x, y in zip(cuts[:-1], cuts[1:])]
@@ -203,7 +241,7 @@ def _sets(percent: int):
         return pa.Table.from_arrays(
             [
                 pa.array(ids, mask=no_id), pa.array(sizes),
-                pa.array([digests[16 * i : 16 * i + 16].tobytes() for i in range(len(sizes))], pa.binary()),
+                pa.array(names, pa.binary()),
                 pa.array([r[0] for r in rows], early_kind), pa.array([r[1] for r in rows], fragment_kind),
             ],
             names=["doc_id", "n_shingles", "class", "early", "fragments"],
@@ -220,8 +258,8 @@ def _possible(n: Column, place: Column, m: Column, other: Column, percent: int)
 
 def _verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs that overlap enough: overlaps counted by fragment, then summed per pair."""
-    left = fragments.select(F.col("class").alias("a"), "rarity", F.col("grams").alias("grams_a"))
-    right = fragments.select(F.col("class").alias("b"), "rarity", F.col("grams").alias("grams_b"))
+    left = fragments.select(F.col("node").alias("a"), "rarity", F.col("grams").alias("grams_a"))
+    right = fragments.select(F.col("node").alias("b"), "rarity", F.col("grams").alias("grams_b"))
     counts = pairs.join(left, "a").join(right, ["b", "rarity"])
     counts = counts.select("a", "b", "sizes", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
     total = counts.groupBy("a", "b", "sizes").agg(F.sum("overlap").alias("overlap"))
@@ -245,55 +283,58 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 75, parts: i
     partition. The rows of ``docs`` must come in the same order each time they are
     read, as those of a stored table do.
 
-    Set sizes and overlaps are exact but for the chance that two n-grams share a
-    64-bit hash.
+    Set sizes and overlaps are exact but for the chance that two n-grams share a hash;
+    hashes have 48 bits and those that tell the ranges apart.
     """
     spark = docs.sparkSession
     parts = parts or 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sent = rows.mapInArrow(_send(words, parts), _SENT)
-    back = sent.groupBy("part").applyInArrow(_count, _BACK)
+    back = sent.groupBy("part").applyInArrow(_count(parts), _BACK)
     sets = checkpointed(back.groupBy("chunk").applyInArrow(_sets(percent), _SETS))
 
+    # Equal sets count once, under a number.
     shared = sets.where(F.col("early").isNotNull()).select("class", F.col("n_shingles").alias("n"), "early", "fragments")
-    shared = shared.dropDuplicates(["class"])
-    postings = checkpointed(shared.select("class", "n", F.inline("early")))
-    fragments = checkpointed(shared.select("class", F.inline("fragments")))
-
-    # Each early n-gram's classes against the one that has it earliest.
-    place = F.struct((F.col("place") / F.col("n")).alias("share"), "class", "n", "place")
-    lists = postings.groupBy("gram").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("classes"), F.min("n").alias("least_n"))
-    lists = checkpointed(lists.where("classes > 1"))
-    pairs = postings.join(lists, "gram").where(F.col("class") != F.col("first.class"))
+    shared = checkpointed(shared.dropDuplicates(["class"]).withColumn("node", F.monotonically_increasing_id()))
+    postings = shared.select("node", F.col("n").cast("int"), F.inline("early"))
+    fragments = shared.select("node", F.inline("fragments"))
+
+    # Each early n-gram's sets against the one that has it earliest.
+    place = F.struct((F.col("place") / F.col("n")).cast("float").alias("share"), "node", "n", "place")
+    lists = postings.groupBy("gram").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("sets"), F.min("n").alias("least_n"))
+    lists = checkpointed(lists.where("sets > 1"))
+    pairs = postings.join(lists, "gram").where(F.col("node") != F.col("first.node"))
     near = _possible(F.col("n"), F.col("place"), F.col("first.n"), F.col("first.place"), percent)
-    pairs = checkpointed(_ordered(pairs.where(near), F.col("class"), F.col("first.class"), F.col("n") + F.col("first.n")))
-    links = checkpointed(_verified(pairs, fragments, percent))
+    pairs = checkpointed(_ordered(pairs.where(near), F.col("node"), F.col("first.node"), F.col("n") + F.col("first.n")))
+    links = _verified(pairs, fragments, percent)
     roots = components(links)
 
     # What is still apart although it shares an early n-gram.
-    named = postings.join(roots.withColumnRenamed("node", "class"), "class", "left")
-    named = named.select("gram", "class", "n", "place", F.coalesce("root", "class").alias("root"))
-    centre = roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root"))
-    lists = lists.select("gram", F.col("first.class").alias("centre"), "least_n").join(centre, "centre", "left")
-    lists = lists.select("gram", "least_n", F.coalesce("centre_root", "centre").alias("centre_root"))
+    root_of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+    centres = lists.select("gram", F.col("first.node").alias("centre"), "least_n").join(root_of("centre"), "centre", "left")
+    centres = centres.select("gram", "least_n", F.coalesce("centre_root", "centre").alias("centre_root"))
     able = (100 + percent) * (F.col("n") - F.col("place")) >= percent * (F.col("n") + F.col("least_n"))
-    named = checkpointed(named.join(lists, "gram").where(able))
+    named = postings.join(centres, "gram").where(able).join(root_of("node"), "node", "left")
+    named = checkpointed(named.select("gram", "node", "n", "place", F.coalesce("node_root", "node").alias("root"), "centre_root"))
     apart = named.where(F.col("root") != F.col("centre_root")).select(
-        "gram", F.col("class").alias("other"), F.col("n").alias("m"), F.col("place").alias("at"), F.col("root").alias("other_root")
+        "gram", F.col("node").alias("other"), F.col("n").alias("m"), F.col("place").alias("at"), F.col("root").alias("other_root")
     )
     rest = named.join(apart, "gram").where(F.col("root") != F.col("other_root"))
     rest = rest.where(_possible(F.col("n"), F.col("place"), F.col("m"), F.col("at"), percent))
-    rest = _ordered(rest, F.col("class"), F.col("other"), F.col("n") + F.col("m")).join(pairs, ["a", "b"], "left_anti")
+    rest = _ordered(rest, F.col("node"), F.col("other"), F.col("n") + F.col("m")).join(pairs, ["a", "b"], "left_anti")
     rest = checkpointed(rest)
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_verified(rest, fragments, percent)))
 
-    # Classes back to documents; a component is named by its smallest document.
-    ids = sets.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    ids = ids.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    least = ids.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    names = ids.join(least, "root").select("class", "component_id")
-    filled = sets.where("n_shingles > 0").join(names, "class").select("doc_id", "n_shingles", "component_id")
-    return filled.union(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    # Sets back to documents; a component is named by its smallest document.
+    filled = sets.where("n_shingles > 0").select("doc_id", "n_shingles", "class")
+    ids = filled.groupBy("class").agg(F.min("doc_id").alias("first_id"))
+    linked = shared.select("node", "class").join(roots, "node", "left").join(ids, "class")
+    linked = linked.select("class", F.coalesce("root", "node").alias("root"), "first_id")
+    least = linked.groupBy("root").agg(F.min("first_id").alias("least_id"))
+    names = ids.join(linked.join(least, "root").select("class", "least_id"), "class", "left")
+    names = names.select("class", F.coalesce("least_id", "first_id").alias("component_id"))
+    found = filled.join(names, "class").select("doc_id", "n_shingles", "component_id")
+    return found.union(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def _ordered(pairs: DataFrame, a: Column, b: Column, sizes: Column) -> DataFrame:
