@@ -14,7 +14,7 @@ and every pair of groups is compared on its own, so no task holds a bucket whole
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -151,6 +151,11 @@ def _compare(cosine: float, tables: int, bits: int):
     return run
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once a row, not again for every component that needs it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def unit_vector(vector: Column) -> Column:
     """``vector`` scaled to length one in double precision.
 
@@ -159,9 +164,9 @@ def unit_vector(vector: Column) -> Column:
     x = vector.cast("array<double>")
     sound = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
     most = F.array_max(F.transform(x, lambda v: F.abs(v)))
-    x = F.when(sound & (most > 0), F.transform(x, lambda v: v / most))
-    norm = F.sqrt(F.aggregate(x, F.lit(0.0), lambda a, v: a + v * v))
-    return F.transform(x, lambda v: v / norm)
+    x = _with(F.when(sound, most), lambda m: F.when(m > 0, F.transform(x, lambda v: v / m)))
+    norm = lambda y: F.sqrt(F.aggregate(y, F.lit(0.0), lambda a, v: a + v * v))
+    return _with(x, lambda y: _with(norm(y), lambda n: F.transform(y, lambda v: v / n)))
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = 0.9, recall: float = RECALL) -> DataFrame:
