@@ -40,7 +40,7 @@ SHARED = 1 << 15
 _SENT = "part int, chunk long, grams binary, docs binary, meta binary"
 _BACK = "chunk long, begin long, grams binary, docs binary, rarity binary, meta binary"
 _SETS = (
-    "doc_id long, n_shingles long, class binary, early array<struct<gram: long, place: int>>, "
+    "doc_id long, n_shingles long, class binary, alone int, early int, "
     "fragments array<struct<rarity: int, grams: array<long>>>"
 )
 _FACTORS = np.array([0x8CB92BA72F3D8DD7, 0xA24BAED4963EE407, 0x9FB21C651E98DF25, 0xD6E8FEB86659FD93], np.uint64)
@@ -201,7 +201,8 @@ def _count(parts: int):
 def _sets(percent: int):
     """A chunk's documents with the n-grams they share with others, in the global order.
 
-    Of documents with equal sets, the first has the n-grams.
+    ``alone`` n-grams of a document come before these, and the first ``early`` of these
+    can lead to a link. Of documents with equal sets, the first has the n-grams.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -229,22 +230,21 @@ def _sets(percent: int):
         names = [digests[16 * i : 16 * i + 16].tobytes() for i in range(len(sizes))]
         rows, seen = [], set()
         for i, (a, b, alone, first) in enumerate(zip(at[:-1].tolist(), at[1:].tolist(), unique.tolist(), early.tolist())):
-            places = fragments = None
+            count = fragments = None
             if first > alone and b > a and names[i] not in seen:
                 seen.add(names[i])
-                places = [{"gram": g, "place": alone + k} for k, g in enumerate(grams[a : min(b, a + first - alone)].tolist())]
+                count = min(b - a, first - alone)
                 cuts = (_runs(rarity[a:b]) + a).tolist()
                 fragments = [{"rarity": int(rarity[x]), "grams": grams[x:y]} for x, y in zip(cuts[:-1], cuts[1:])]
-            rows.append((places, fragments))
-        early_kind = pa.list_(pa.struct([("gram", pa.int64()), ("place", pa.int32())]))
+            rows.append((count, fragments))
         fragment_kind = pa.list_(pa.struct([("rarity", pa.int32()), ("grams", pa.list_(pa.int64()))]))
         return pa.Table.from_arrays(
             [
                 pa.array(ids, mask=no_id), pa.array(sizes),
-                pa.array(names, pa.binary()),
-                pa.array([r[0] for r in rows], early_kind), pa.array([r[1] for r in rows], fragment_kind),
+                pa.array(names, pa.binary()), pa.array(unique.astype(np.int32)),
+                pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], fragment_kind),
             ],
-            names=["doc_id", "n_shingles", "class", "early", "fragments"],
+            names=["doc_id", "n_shingles", "class", "alone", "early", "fragments"],
         )
 
     return run
@@ -294,9 +294,11 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 75, parts: i
     sets = checkpointed(back.groupBy("chunk").applyInArrow(_sets(percent), _SETS))
 
     # Equal sets count once, under a number.
-    shared = sets.where(F.col("early").isNotNull()).select("class", F.col("n_shingles").alias("n"), "early", "fragments")
+    shared = sets.where(F.col("early").isNotNull()).select("class", F.col("n_shingles").alias("n"), "alone", "early", "fragments")
     shared = checkpointed(shared.dropDuplicates(["class"]).withColumn("node", F.monotonically_increasing_id()))
-    postings = shared.select("node", F.col("n").cast("int"), F.inline("early"))
+    early = F.slice(F.flatten("fragments.grams"), F.lit(1), F.col("early"))
+    postings = shared.select("node", F.col("n").cast("int"), "alone", F.posexplode(early).alias("at", "gram"))
+    postings = postings.select("node", "n", "gram", (F.col("alone") + F.col("at")).alias("place"))
     fragments = shared.select("node", F.inline("fragments"))
 
     # Each early n-gram's sets against the one that has it earliest.
