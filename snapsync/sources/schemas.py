@@ -72,4 +72,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("person_id", S), ("stable_email", S), ("last_name", S), ("first_name", S), ("action_code", S),
         ("last_update", TS),
     ),
+    "user_part": _schema(("system", S), ("spo_user", S), ("part", S), ("last_modified", DT)),
+    "supply_doc": _schema(
+        ("side", S), ("source", S), ("document_no", S), ("loc_sid", L), ("part_no", S), ("order_date", DT),
+        ("quantity", I), ("repair_date", DT), ("due_date", DT), ("action_code", S),
+    ),
 }
