@@ -3,8 +3,8 @@
 A text becomes a vector of its character n-grams, weighted by how rare each is
 among the labelled texts and scaled to length one. The vectors of every language
 are clustered, and a text gets the language of the cluster centre with the
-largest cosine. A text farther from its centre than nearly all texts of that
-language is rejected.
+largest cosine. A text that lies more like texts of other languages than like
+those of its own is rejected.
 """
 
 from __future__ import annotations
@@ -24,11 +24,10 @@ from snapsync.llm import text as tx
 UNKNOWN = "und"
 # N-grams are told apart by a hash of this many values.
 FEATURES = 1 << 12
-# Share of a language's own texts that may lie beyond its rejection distance, before the slack below.
-TAIL = 0.001
-# Rejection distance as a multiple of the distance that the tail begins at.
-SLACK = 1.25
-# Texts for each cluster at the least; smaller clusters would lie closer to their own texts than to others.
+# Share of a language's own texts that do not count for its least cosine, as they may be odd.
+TAIL = 0.01
+# Texts in each cluster at the least. A cluster of a few stray texts, such as some with a wrong label,
+# would draw in a whole other language.
 CLUSTERED = 50
 # The distance of a text with fewer n-grams says too little to reject it.
 TELLING = 100
@@ -81,12 +80,19 @@ def _scaled(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _clusters(v: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
-    """Centres of spherical k-means; the first is the text nearest to the mean, each next one the farthest from those."""
+    """Centres of spherical k-means; the first is the text nearest to the mean, each next one the farthest from those.
+
+    Texts of clusters that end up too small go to the others.
+    """
     centres = v[[int((v @ v.mean(axis=0)).argmax())]]
     while len(centres) < min(k, len(v)):
         centres = np.vstack((centres, v[int((v @ centres.T).max(axis=1).argmin())]))
-    for _ in range(rounds):
+    for left in reversed(range(rounds)):
         own = (v @ centres.T).argmax(axis=1)
+        if not left:
+            sizes = np.bincount(own, minlength=len(centres))
+            centres = centres[sizes >= min(CLUSTERED, sizes.max())]
+            own = (v @ centres.T).argmax(axis=1)
         sums = np.stack([v[own == c].sum(axis=0) if (own == c).any() else centres[c] for c in range(len(centres))])
         centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
     return centres
@@ -123,15 +129,26 @@ def train(labelled: DataFrame, per_language: int = 500, clusters: int = 4) -> La
     labels = np.array([r["lang"] for r in found])
     weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1).astype(np.float32)
     v = _scaled(counts, weights)
-    centres, languages, least = [], [], []
-    for language in sorted(set(labels)):
-        own = v[labels == language]
-        found = _clusters(own, min(clusters, max(1, len(own) // CLUSTERED)))
-        nearest = (own @ found.T).max(axis=1)
-        centres.append(found)
-        languages += [str(language)] * len(found)
-        least += [1 - SLACK * (1 - np.quantile(nearest, TAIL))] * len(found)
-    return LanguageModel(weights, np.vstack(centres).astype(np.float32), languages, np.array(least))
+    names = sorted(set(labels))
+    found = [_clusters(v[labels == n], min(clusters, max(1, (labels == n).sum() // CLUSTERED))) for n in names]
+    nearest = np.stack([(v @ centres.T).max(axis=1) for centres in found], axis=1)
+    telling = counts.sum(axis=1) >= TELLING
+    least = [_least(nearest[:, i], labels == n, nearest.argmax(axis=1) == i, telling) for i, n in enumerate(names)]
+    sizes = [len(centres) for centres in found]
+    languages = [str(n) for n, size in zip(names, sizes) for _ in range(size)]
+    return LanguageModel(weights, np.vstack(found).astype(np.float32), languages, np.repeat(least, sizes))
+
+
+def _least(cosines: np.ndarray, own: np.ndarray, nearest: np.ndarray, telling: np.ndarray) -> float:
+    """Least cosine to a language: halfway from a usual text of other languages to the farthest of its own.
+
+    Texts that are nearest to another language than their label's may have a wrong
+    label. They count for neither side, and short texts only if there are no others.
+    """
+    mine, others = own & nearest, ~own & ~nearest & telling
+    mine = next((m for m in (mine & telling, mine, own) if m.any()))
+    usual = np.median(cosines[others]) if others.any() else 0.0
+    return float(usual + np.quantile(cosines[mine], TAIL)) / 2
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -139,8 +156,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the cosine to the nearest centre, from 0 to 1. A null text and a text
     without any letter get ``und``, score 0 and are rejected. Other texts get the
-    nearest language. Unless they are very short, they are rejected if they are farther
-    from it than its own texts are. A model without languages calls every text ``und``
+    nearest language. Unless they are very short, they are rejected if they lie more like
+    texts of other languages than like its own. A model without languages calls every text ``und``
     and rejects only texts without a letter. Existing columns of these names are replaced.
     """
     docs = docs.drop("lang_pred", "score", "rejected")
