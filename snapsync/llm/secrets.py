@@ -4,7 +4,8 @@ Three rules find assigned passwords and tokens, access keys and long hexadecimal
 strings. A fourth search compares two character models for every other long
 token: how likely is each character after the one before in random strings, and
 how likely in ordinary identifiers? Tokens that random strings explain much
-better are reported too. Both models are counted from labelled samples.
+better are reported too, or those parts of them that are random, such as a key at
+the end of a path. Both models are counted from labelled samples.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-RANDOM = r"[A-Za-z0-9+/_=-]{20,}"
+RANDOM_LENGTH = 20
+RANDOM = rf"[A-Za-z0-9+/_=-]{{{RANDOM_LENGTH},}}"
 ASSIGNED_LENGTH = 12
 # Characters a token can have, in the order of the model's rows and columns.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
@@ -26,6 +28,10 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 MARGIN = 0.7
 # Different characters a random string of this length has at the very least; rows of one sign have fewer.
 VARIETY = 8
+# Parts of a token that can be random or ordinary by themselves, and the signs between them.
+PART = r"[/=_-]|[^/=_-]+"
+# How much likelier a token must get, as a natural logarithm, by each change between random and ordinary parts.
+CHANGE = 6.0
 MASK = "[SECRET]"
 
 _SPAN = "struct<kind: string, begin: int, end: int>"
@@ -53,7 +59,7 @@ def _spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
     )
     if keep is not None:
         found = F.filter(found, lambda _, i: keep(i))
-    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(_none())
 
 
 def base_spans(text: Column) -> Column:
@@ -116,18 +122,65 @@ def labelled_samples(docs: DataFrame, documents: int = 2000, random_tokens: int
     return ordinary.union(docs.sparkSession.range(random_tokens).select(F.explode(forms), F.lit(True)))
 
 
-def _ratio(token: Column, model: Column) -> Column:
-    """Log-likelihood ratio of a token per pair of characters."""
-    places = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
-    pairs = F.sequence(F.lit(1), F.char_length(token) - 1)
-    total = F.aggregate(
-        pairs, F.lit(0.0), lambda sum_, i: sum_ + F.get(model, F.get(places, i - 1) * len(ALPHABET) + F.get(places, i))
-    )
-    return total / (F.char_length(token) - 1)
+def _let(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _score(token: Column, model: Column) -> Column:
+    """Log-likelihood ratio of a token, summed over its pairs of characters."""
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("total"))
+    place = lambda c: F.instr(F.lit(ALPHABET), c) - 1
+    more = lambda a, c: F.when(a["last"] >= 0, F.get(model, a["last"] * len(ALPHABET) + place(c))).otherwise(0.0)
+    step = lambda a, c: F.struct(place(c).alias("last"), (a["total"] + more(a, c)).alias("total"))
+    return F.aggregate(F.split(token, ""), start, step)["total"]
 
 
 def _is_random(token: Column, model: Column, margin: float) -> Column:
-    return (F.size(F.array_distinct(F.split(token, ""))) >= VARIETY) & (_ratio(token, model) > margin)
+    varied = F.size(F.array_distinct(F.split(token, ""))) >= VARIETY
+    return varied & (_score(token, model) > margin * (F.char_length(token) - 1))
+
+
+def _labels(parts: Column, model: Column, margin: float) -> Column:
+    """A letter for each part of a token, ``r`` for random and ``o`` for ordinary, that explain it best together."""
+    start = F.struct(F.lit(0.0).alias("o"), F.lit("").alias("o_path"), F.lit(0.0).alias("r"), F.lit("").alias("r_path"))
+    # A little less than nothing for a sign, so that random stretches do not begin or end with one.
+    gain = lambda part: _score(part, model) - margin * (F.char_length(part) - 1) - 0.01
+    step = lambda a, part: F.struct(
+        F.greatest(a["o"], a["r"] - CHANGE).alias("o"),
+        F.concat(F.when(a["r"] - CHANGE > a["o"], a["r_path"]).otherwise(a["o_path"]), F.lit("o")).alias("o_path"),
+        (F.greatest(a["r"], a["o"] - CHANGE) + gain(part)).alias("r"),
+        F.concat(F.when(a["o"] - CHANGE > a["r"], a["o_path"]).otherwise(a["r_path"]), F.lit("r")).alias("r_path"),
+    )
+    return F.aggregate(parts, start, step, lambda a: F.when(a["r"] > a["o"], a["r_path"]).otherwise(a["o_path"]))
+
+
+def _random_spans(token: Column, begin: Column, model: Column, margin: float) -> Column:
+    """The random stretches of a token that begins at ``begin``; all of it if it is random only as a whole."""
+    span = lambda a, b: F.struct(F.lit("random").alias("kind"), (begin + a).alias("begin"), (begin + b).alias("end"))
+    before = lambda parts, n: F.char_length(F.array_join(F.slice(parts, F.lit(1), n), ""))
+    stretches = lambda parts: _let(
+        _labels(parts, model, margin),
+        lambda labels: F.transform(_spans(labels, "r+", "random"), lambda s: span(before(parts, s["begin"]), before(parts, s["end"]))),
+    )
+    text = lambda s: F.substring(token, s["begin"] - begin + 1, s["end"] - s["begin"])
+    keep = lambda s: (s["end"] - s["begin"] >= RANDOM_LENGTH) & _is_random(text(s), model, margin)
+    found = F.filter(_let(F.regexp_extract_all(token, F.lit(PART), F.lit(0)), stretches), keep)
+    whole = F.when(_is_random(token, model, margin), F.array(span(F.lit(0), F.char_length(token)))).otherwise(_none())
+    return _let(found, lambda f: F.when(F.size(f) > 0, f).otherwise(whole))
+
+
+def _none() -> Column:
+    return F.array().cast(f"array<{_SPAN}>")
+
+
+def _replaced(text: Column, spans: Column, filler) -> Column:
+    """``text`` with ``filler`` for each span; it gets the end of what is written so far, and the span."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    piece = lambda a, s: F.array(F.substring(text, a["at"] + 1, s["begin"] - a["at"]), filler(a["at"], s))
+    step = lambda a, s: F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.concat(a["out"], piece(a, s)).alias("out"))
+    rest = lambda a: F.substring(text, a["at"] + 1, F.char_length(text))
+    return F.aggregate(spans, start, step, lambda a: F.concat(F.array_join(a["out"], ""), rest(a)))
 
 
 def find_secrets(docs: DataFrame, model: list[float], margin: float = MARGIN) -> DataFrame:
@@ -135,18 +188,17 @@ def find_secrets(docs: DataFrame, model: list[float], margin: float = MARGIN) ->
 
     ``docs`` needs ``text``; ``model`` comes from ``train``. Both columns are arrays of
     ``kind``, ``begin`` and ``end`` in code points, ordered by begin. ``spans`` has all of
-    ``base_spans`` and, as kind ``random``, other tokens of 20 characters or more that
-    are random strings by the models and overlap no base span. A null or empty text
-    has no spans. Existing columns named like the two are replaced.
+    ``base_spans`` and, as kind ``random``, other tokens or parts of tokens of 20
+    characters or more that are random strings by the models and overlap no base span.
+    A null or empty text has no spans. Existing columns named like the two are replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     ratios = F.from_json(F.lit(json.dumps(model)), "array<double>")
-    tokens = F.regexp_extract_all(text, F.lit(RANDOM), F.lit(0))
-    suspect = F.exists(tokens, lambda t: _is_random(t, ratios, margin))
-    random = _spans(text, RANDOM, "random", lambda i: _is_random(F.get(tokens, i), ratios, margin))
     docs = docs.withColumn("base_spans", base_spans(text))
+    tokens = F.regexp_extract_all(text, F.lit(RANDOM), F.lit(0))
+    random = F.zip_with(tokens, _spans(text, RANDOM, "random"), lambda t, s: _random_spans(t, s["begin"], ratios, margin))
     free = lambda s: ~F.exists("base_spans", lambda b: (b["begin"] < s["end"]) & (s["begin"] < b["end"]))
-    more = F.when(suspect, F.filter(random, free)).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    more = F.when(F.regexp_like(text, F.lit(RANDOM)), F.filter(F.flatten(random), free)).otherwise(_none())
     return docs.withColumn("spans", _sorted(F.concat("base_spans", more)))
 
 
@@ -157,14 +209,8 @@ def mask_secrets(docs: DataFrame, model: list[float], margin: float = MARGIN) ->
     the new text. Texts without secrets, null ones included, stay as they are.
     """
     found = find_secrets(docs.withColumn("__text", F.col("text")), model, margin)
-    # Pieces between the spans; ``at`` is the end of what has been written or masked.
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    piece = lambda a, s: F.when(
-        s["begin"] >= a["at"], F.array(F.substring(F.col("text"), a["at"] + 1, s["begin"] - a["at"]), F.lit(MASK))
-    ).otherwise(F.array().cast("array<string>"))
-    step = lambda a, s: F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.concat(a["out"], piece(a, s)).alias("out"))
-    done = F.aggregate("spans", start, step)
-    masked = F.concat(F.array_join(done["out"], ""), F.expr("substring(text, 1 + array_max(transform(spans, s -> s.end)))"))
+    mask = lambda at, s: F.when(s["begin"] >= at, F.lit(MASK)).otherwise("")
+    masked = _replaced(F.col("text"), F.col("spans"), mask)
     masked = found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
