@@ -189,16 +189,18 @@ def find_secrets(docs: DataFrame, model: list[float], margin: float = MARGIN) ->
     ``docs`` needs ``text``; ``model`` comes from ``train``. Both columns are arrays of
     ``kind``, ``begin`` and ``end`` in code points, ordered by begin. ``spans`` has all of
     ``base_spans`` and, as kind ``random``, other tokens or parts of tokens of 20
-    characters or more that are random strings by the models and overlap no base span.
-    A null or empty text has no spans. Existing columns named like the two are replaced.
+    characters or more that are random strings by the models. What is left of a token
+    before and after a base span is a token of its own. A null or empty text has no spans. Existing columns named like the two are replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     ratios = F.from_json(F.lit(json.dumps(model)), "array<double>")
     docs = docs.withColumn("base_spans", base_spans(text))
-    tokens = F.regexp_extract_all(text, F.lit(RANDOM), F.lit(0))
-    random = F.zip_with(tokens, _spans(text, RANDOM, "random"), lambda t, s: _random_spans(t, s["begin"], ratios, margin))
-    free = lambda s: ~F.exists("base_spans", lambda b: (b["begin"] < s["end"]) & (s["begin"] < b["end"]))
-    more = F.when(F.regexp_like(text, F.lit(RANDOM)), F.filter(F.flatten(random), free)).otherwise(_none())
+    blank = lambda at, s: F.repeat(F.lit(" "), s["end"] - F.greatest(at, s["begin"]))
+    docs = docs.withColumn("spans", F.when(F.size("base_spans") > 0, _replaced(text, F.col("base_spans"), blank)).otherwise(text))
+    rest = F.col("spans")
+    tokens = F.regexp_extract_all(rest, F.lit(RANDOM), F.lit(0))
+    random = F.zip_with(tokens, _spans(rest, RANDOM, "random"), lambda t, s: _random_spans(t, s["begin"], ratios, margin))
+    more = F.when(F.regexp_like(rest, F.lit(RANDOM)), F.flatten(random)).otherwise(_none())
     return docs.withColumn("spans", _sorted(F.concat("base_spans", more)))
 
 
