@@ -344,11 +344,17 @@ def _ordered(pairs: DataFrame, a: Column, b: Column, sizes: Column) -> DataFrame
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
-    """``docs`` without the documents that have a near copy with a smaller ``doc_id``.
+    """``docs`` with one row of every class of near copies.
 
-    One document of every class of ``jaccard_classes`` stays: the one whose id
-    names the class. Rows without an id stay. Columns are those of ``docs``.
+    Classes are those of ``jaccard_classes``; the row with the smallest ``doc_id``
+    stays. Rows that repeat an id or have none are documents of their own. The rows
+    must come in the same order each time they are read. Columns are those of ``docs``.
     """
-    classes = jaccard_classes(docs, words, percent)
-    copies = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.withColumn("__row", F.monotonically_increasing_id())
+    classes = jaccard_classes(rows.select(F.col("__row").alias("doc_id"), "text"), words, percent)
+    classes = classes.select(F.col("doc_id").alias("__row"), "component_id")
+    classes = checkpointed(classes.join(rows.select("__row", "doc_id"), "__row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "__row")).alias("first")
+    kept = classes.groupBy("component_id").agg(first).select("first.__row")
+    copies = classes.join(kept, "__row", "left_anti").select("__row")
+    return rows.join(copies, "__row", "left_anti").select(*docs.columns)
