@@ -34,11 +34,10 @@ def _state(args, name: str) -> str | None:
 
 
 def _batches(spark: SparkSession, args) -> DataFrame:
-    """All batches so far: the stored manifest and what earlier runs added in the state folder."""
-    from snapsync.sources.tables import path_exists, read_table
+    """All batches so far: the stored log and what earlier runs added in the state folder."""
+    from snapsync.sources.batches import all_batches
 
-    log, added = read_table(spark, args.data, "batch_log"), _state(args, "batch_log")
-    return log.unionByName(spark.read.parquet(added)) if added and path_exists(spark, added) else log
+    return all_batches(spark, args.data, _state(args, "batch_log"))
 
 
 def _onhand(spark: SparkSession, args) -> dict:

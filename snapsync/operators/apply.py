@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapsync.operators.diff import keys_match
 from snapsync.spec import DEL, INS, UPD
 
 
@@ -25,6 +26,7 @@ def apply_changes(
     soft_delete: str | None = None,
     codes: Mapping[str, str] | None = None,
     on_change: Mapping[str, Column] | None = None,
+    null_keys: bool = False,
 ) -> DataFrame:
     """New master after applying ``changes``; columns and types as in ``target``.
 
@@ -37,7 +39,8 @@ def apply_changes(
     ``codes[DEL]``; untouched rows, live or tombstoned, keep values and code.
 
     A DEL without a stored row gives nothing. A NULL key matches no other key, so
-    stored rows with one always stay. ``on_change`` gives values for target columns
+    stored rows with one always stay, unless ``null_keys`` says that NULLs equal each
+    other. ``on_change`` gives values for target columns
     the change set lacks on rows that an INS or UPD wrote (for example a load
     timestamp); other such columns keep the stored value.
     """
@@ -48,7 +51,7 @@ def apply_changes(
     sent = changes.select(
         F.col(action).alias("__act"), *[F.col(c).cast(types[c]).alias(f"__c_{c}") for c in changes.columns if c in types]
     )
-    on = reduce(lambda a, b: a & b, [F.col(f"__t_{k}") == F.col(f"__c_{k}") for k in keys])
+    on = keys_match(keys, lambda k: F.col(f"__t_{k}"), lambda k: F.col(f"__c_{k}"), null_keys)
     act = F.col("__act")
     written = F.coalesce(act.isin(INS, UPD), F.lit(False))
 

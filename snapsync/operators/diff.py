@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from snapsync.spec import DEL, INS, UPD, DiffSpec
+from snapsync.spec import DEL, INS, UPD, DiffSpec, Getter
 
 OLD_IN = "__old_in"
 NEW_IN = "__new_in"
@@ -63,8 +63,35 @@ def paired(old: DataFrame, new: DataFrame, spec: DiffSpec, how: str = "full_oute
     columns = _check_columns(old, new, spec)
     o = _side(old, columns, spec, "__o_", OLD_IN)
     n = _side(new, columns, spec, "__n_", NEW_IN)
-    cond = reduce(lambda a, b: a & b, [old_col(k) == new_col(k) for k in spec.keys])
-    return o.join(n, cond, how)
+    return o.join(n, keys_match(spec.keys, old_col, new_col, spec.null_keys), how)
+
+
+def keys_match(keys: Sequence[str], left: Getter, right: Getter, null_keys: bool = False) -> Column:
+    """Join condition on the keys; Spark plans both forms as an equi-join."""
+    equal = (lambda k: left(k).eqNullSafe(right(k))) if null_keys else (lambda k: left(k) == right(k))
+    return reduce(lambda a, b: a & b, map(equal, keys))
+
+
+def side_by_side(rows: DataFrame, is_new: Column, spec: DiffSpec, columns: Sequence[str]) -> DataFrame:
+    """``paired`` for two snapshots held in one table: one scan and one aggregation instead of a join.
+
+    ``is_new`` is true on rows of the new side and false on rows of the old one; other
+    rows are left out. NULLs in a key equal each other. Exact repeats of a row count
+    once. ``columns`` are the snapshot's. The keys are also kept under their own names,
+    so that rows dealt by some of them need not move again.
+    """
+    body = [c for c in columns if c not in spec.keys]
+    normal = lambda c: spec.normalize[c](F.col(f"`{c}`")).alias(c) if c in spec.normalize else F.col(f"`{c}`")
+    rows = rows.select(is_new.alias("__new"), *map(normal, columns))
+    row = F.struct(F.lit(True).alias("in"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(body)])
+    image_of = lambda new: F.max(F.when(F.col("__new") == new, row))
+    both = rows.where("__new is not null").groupBy(*[f"`{k}`" for k in spec.keys]).agg(image_of(False).alias("__o"), image_of(True).alias("__n"))
+    out = [F.col(f"`{k}`") for k in spec.keys]
+    for side, prefix, marker in (("__o", "__o_", OLD_IN), ("__n", "__n_", NEW_IN)):
+        held = F.col(side).isNotNull()
+        out += [F.when(held, F.col(f"`{k}`")).alias(f"{prefix}{k}") for k in spec.keys]
+        out += [F.col(f"{side}.c{i}").alias(f"{prefix}{c}") for i, c in enumerate(body)] + [F.col(f"{side}.in").alias(marker)]
+    return both.select(*out)
 
 
 def _column_differs(spec: DiffSpec, c: str) -> Column:
@@ -124,7 +151,17 @@ def diff(
     counts are taken once even when an earlier stage is rerun.
     """
     columns = _check_columns(old, new, spec)
-    pairs = paired(old, new, spec)
+    return changes_in(paired(old, new, spec), columns, spec, codes, observation)
+
+
+def changes_in(
+    pairs: DataFrame,
+    columns: Sequence[str],
+    spec: DiffSpec,
+    codes: tuple[str, str, str] = (INS, UPD, DEL),
+    observation: Observation | None = None,
+) -> DataFrame:
+    """The change set of pairs from ``paired`` or ``side_by_side``, as ``diff`` gives it."""
     if observation is not None:
         pairs = pairs.observe(
             observation,
@@ -163,6 +200,11 @@ def column_changes(old: DataFrame, new: DataFrame, spec: DiffSpec) -> DataFrame:
     ``new_value`` cast to string (NULL stays NULL).
     """
     columns = _check_columns(old, new, spec)
+    return column_changes_in(paired(old, new, spec, how="inner"), columns, spec)
+
+
+def column_changes_in(pairs: DataFrame, columns: Sequence[str], spec: DiffSpec) -> DataFrame:
+    """``column_changes`` of pairs that have both sides."""
     conditions = {}
     for condition, group in spec.compare_when:
         for c in group:
@@ -182,7 +224,6 @@ def column_changes(old: DataFrame, new: DataFrame, spec: DiffSpec) -> DataFrame:
         )
     if not entries:
         raise ValueError("spec compares no columns")
-    pairs = paired(old, new, spec, how="inner")
     changed = F.filter(F.array(*entries), lambda e: e["hit"])
     exploded = pairs.select(*[new_col(k).alias(k) for k in spec.keys], F.inline(changed))
     return exploded.drop("hit")

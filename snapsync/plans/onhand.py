@@ -96,14 +96,16 @@ class SyncReport:
 
 
 def run_onhand_sync(
-    spark: SparkSession, data_dir: str, work: str | None, dry_run: bool = False, master_root: str | None = None
+    spark: SparkSession, data_dir: str, work: str | None, dry_run: bool = False, master_root: str | None = None,
+    master: DataFrame | None = None,
 ) -> tuple[DataFrame, SyncReport | None]:
     """The nightly on-hand sync job.
 
     Reads both tables with declared schemas, diffs, materialises the change set
     once under ``work``, then writes the new master as a version under
     ``master_root`` (by default ``work/onhand_master``). A later run with the same
-    ``master_root`` and a ``work`` folder of its own continues from that version: INS rows coded 'A', UPD 'C', DEL kept as 'D'
+    ``master_root`` and a ``work`` folder of its own continues from that version, unless
+    it is given its ``master``. INS rows are coded 'A', UPD 'C', DEL kept as 'D'
     tombstones, returning tombstoned keys revived. Counts are gathered with
     observations during the writes, so reporting costs no extra pass; the
     change and row counts are taken in the writing stages, while the count of
@@ -113,7 +115,8 @@ def run_onhand_sync(
     """
     detail = read_table(spark, data_dir, "onhand_detail")
     master_root = master_root or (f"{work}/onhand_master" if work else None)
-    master = read_current(spark, master_root) if master_root else None
+    if master is None and master_root:
+        master = read_current(spark, master_root)
     if master is None:
         master = read_table(spark, data_dir, "onhand_master")
 

@@ -4,14 +4,14 @@
 location and type are exact copies (redeliveries), so each side is reduced to
 one row per key with ``dropDuplicates`` on the key. That aggregation already
 hash-partitions each side by the key, and the diff's join on the same key
-reuses it, so a feed costs one shuffle per side.
+reuses it. The feed itself pairs both systems in one scan and one shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapsync.functions.scalars import export_value, null_text
@@ -21,6 +21,7 @@ from snapsync.operators import prepare as p
 from snapsync.operators.policies import clamp, end_date_deletes, route_deletes, with_defaults
 from snapsync.plans.feeds import Export, export_changes
 from snapsync.session import run_dir
+from snapsync.sources.batches import added_batches
 from snapsync.sources.snapshots import Source, read_snapshot
 from snapsync.sources.tables import read_table, write_version
 from snapsync.spec import DEL, INS, UPD, DiffSpec
@@ -219,7 +220,7 @@ def batch_stamp(spark: SparkSession, data_dir: str, interface: str = INTERFACE,
         spark, override_changes(spark, data_dir), list(FEED_COLUMNS),
         read_table(spark, data_dir, "batch_log"), interface, work, batch=batch,
     )
-    return spark.read.parquet(export.manifest_path).select(
+    return added_batches(spark, export.manifest_path).select(
         "interface", "batch", "batch_mode", "action", "interface_sequence"
     )
 
@@ -272,12 +273,31 @@ def feed_side(rows: DataFrame) -> DataFrame:
     return p.nonzero_groups(rows, ("part", "location"), "quantity", F.col("override_type").isin(list(FIXED_TYPES)))
 
 
-def feed_changes(old: DataFrame, new: DataFrame, cap: int) -> DataFrame:
+def feed_pairs(view: DataFrame) -> DataFrame:
+    """Both systems' overrides side by side, without groups that cancel to zero in their system.
+
+    One scan and one shuffle by part and location serve the pairing and both systems'
+    sums. A group has at most one pair per override type, so none is large.
+    """
+    rows = view.repartition("part", "location")
+    is_new = F.when(F.col("system") == UPSTREAM, True).when(F.col("system") == DOWNSTREAM, False)
+    pairs = d.side_by_side(rows, is_new, SPEC, COLUMNS)
+    fixed = F.col("override_type").isin(list(FIXED_TYPES))
+    group = Window.partitionBy("part", "location")
+    uncancelled = lambda quantity: F.sum(F.when(fixed, quantity)).over(group) != 0
+    pairs = pairs.withColumns({
+        d.OLD_IN: F.when(uncancelled(d.old_col("quantity")), F.col(d.OLD_IN)),
+        d.NEW_IN: F.when(uncancelled(d.new_col("quantity")), F.col(d.NEW_IN)),
+    })
+    return pairs.where(F.col(d.OLD_IN).isNotNull() | F.col(d.NEW_IN).isNotNull())
+
+
+def feed_changes(view: DataFrame, cap: int) -> DataFrame:
     """Override feed rows before stamping: diff, cap every action, default the user.
 
     Keeps ``capped`` and ``defaulted_user`` flags for the run report.
     """
-    changes = d.diff(feed_side(old), feed_side(new), SPEC)
+    changes = d.changes_in(feed_pairs(view), COLUMNS, SPEC)
     capped = clamp(changes, "quantity", F.lit(cap).cast("int"))
     flagged = capped.withColumn("defaulted_user", F.col("override_user").isNull())
     shaped = with_defaults(flagged, {"override_user": DEFAULT_USER})
@@ -296,11 +316,12 @@ def run_override_feed(spark: SparkSession, data_dir: str, work: str, old: DataFr
 
     ``old`` replaces the downstream side (for a rerun against updated rows).
     """
-    old_side, new_side = sides(spark, data_dir)
+    view = read_table(spark, data_dir, "override_view")
     if old is not None:
-        old_side = old
+        held = old.select(F.lit(DOWNSTREAM).alias("system"), *COLUMNS)
+        view = view.where(F.col("system") == UPSTREAM).unionByName(held)
     cap = p.parameter_value(read_table(spark, data_dir, "job_param"), CAP_PARAMETER)
-    rows = feed_changes(old_side, new_side, cap)
+    rows = feed_changes(view, cap)
     log = batch_log if batch_log is not None else read_table(spark, data_dir, "batch_log")
     export = export_changes(spark, rows, list(FEED_COLUMNS), log, INTERFACE, work, manifest_path=manifest_path)
     report = export.rows.agg(
@@ -402,7 +423,7 @@ def override_perpetual_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     downstream = spark.read.parquet(applied_path)
     log = read_table(spark, data_dir, "batch_log").select(
         "interface", "batch", "batch_mode", "action", "interface_sequence"
-    ).unionByName(spark.read.parquet(first.export.manifest_path).select(
+    ).unionByName(added_batches(spark, first.export.manifest_path).select(
         "interface", "batch", "batch_mode", "action", "interface_sequence"))
     second = run_override_feed(spark, data_dir, f"{work}/run2", old=downstream, batch_log=log)
     return second.export.rows.select(*FEED_COLUMNS[:-1])
@@ -436,8 +457,11 @@ SELECT * FROM override_view v WHERE system = '{UPSTREAM}'
 
 def join_exists_nonzero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every override of a (system, part, location) whose fixed-type quantities do not cancel."""
-    view = read_table(spark, data_dir, "override_view").dropDuplicates(["system", *KEY])
-    return p.nonzero_groups(view, ("system", "part", "location"), "quantity", F.col("override_type").isin(list(FIXED_TYPES)))
+    group = ["system", "part", "location"]
+    view = read_table(spark, data_dir, "override_view").repartition(*group).dropDuplicates(["system", *KEY])
+    # A group has one row per override type at most, so its sum needs no join back.
+    fixed = F.when(F.col("override_type").isin(list(FIXED_TYPES)), F.col("quantity"))
+    return view.withColumn("fixed", F.sum(fixed).over(Window.partitionBy(*group))).where("fixed <> 0").drop("fixed")
 
 
 JOIN_EXISTS_NONZERO_SQL = f"""

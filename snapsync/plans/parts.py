@@ -366,6 +366,7 @@ def part_replay_script(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+PART_INTERFACE = "X_IMP_SPO_PART"
 # Change-file columns of the downstream part feed, in file order.
 FEED_COLUMNS = [c for c in COLUMNS if c not in ("force_flag", "last_update")] + ["end_date", "action", "batch"]
 
@@ -375,20 +376,28 @@ def staged_as_of(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "spare_part").agg(F.to_date(F.max("last_update"))).first()[0]
 
 
-def spo_part_feed(spark: SparkSession, data_dir: str, work: str, as_of=None, batch: int | None = None):
-    """Feed part changes downstream: deletes become end-dated updates, NULL cost becomes 0.0.
+def part_feed_rows(master: DataFrame, staged: DataFrame, as_of) -> DataFrame:
+    """Part changes as the downstream system gets them: deletes as end-dated updates, a NULL cost as 0.0."""
+    old = p.live(master).select(*staged.columns)
+    changes = d.diff(old, staged, FEED_SPEC).withColumn("end_date", F.lit(None).cast("date"))
+    ended = end_date_deletes(changes, "end_date", as_of)
+    return with_defaults(ended, {"unit_cost": 0.0}).select(*FEED_COLUMNS[:-1], "counted_as")
+
+
+def spo_part_feed(spark: SparkSession, data_dir: str, work: str, as_of=None, batch: int | None = None,
+                  master: DataFrame | None = None, batch_log: DataFrame | None = None, manifest_path: str | None = None):
+    """Feed part changes downstream; returns the export (stamped rows, batch, file and log paths).
 
-    Returns the export (stamped rows, batch, file and manifest paths).
+    ``master`` and ``batch_log`` default to the stored tables.
     """
     if as_of is None:
         as_of = staged_as_of(spark, data_dir)
-    old, new = sides(spark, data_dir)
-    changes = d.diff(old, new, FEED_SPEC).withColumn("end_date", F.lit(None).cast("date"))
-    ended = end_date_deletes(changes, "end_date", as_of)
-    shaped = with_defaults(ended, {"unit_cost": 0.0}).select(*FEED_COLUMNS[:-1], "counted_as")
+    if master is None:
+        master = read_table(spark, data_dir, "part_master")
+    log = batch_log if batch_log is not None else read_table(spark, data_dir, "batch_log")
     return export_changes(
-        spark, shaped, FEED_COLUMNS, read_table(spark, data_dir, "batch_log"),
-        "X_IMP_SPO_PART", work, date_pattern="dd-MMM-yyyy", batch=batch,
+        spark, part_feed_rows(master, read_table(spark, data_dir, "spare_part"), as_of), FEED_COLUMNS, log,
+        PART_INTERFACE, work, date_pattern="dd-MMM-yyyy", batch=batch, manifest_path=manifest_path,
     )
 
 

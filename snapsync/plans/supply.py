@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from snapsync.operators import apply as apply_ops
 from snapsync.operators import diff as d
 from snapsync.operators import prepare as p
-from snapsync.plans.feeds import export_changes
+from snapsync.plans.feeds import Export, export_changes
 from snapsync.session import run_dir
 from snapsync.sources.tables import read_table, write_version
-from snapsync.spec import DiffSpec, key_only
+from snapsync.spec import DEL, INS, UPD, DiffSpec, key_only
 
 SITE = ("part_no", "loc_sid")
 # Output column of each source of supply documents.
@@ -122,23 +122,30 @@ WHERE n.spo_location IS NULL OR o.spo_location IS NULL OR o.sum_qty IS DISTINCT
 """
 
 
-def user_part_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_user_part_feed(
+    spark: SparkSession, data_dir: str, work: str, batch_log: DataFrame | None = None, manifest_path: str | None = None
+) -> Export:
     """Feed of user-part assignments to add and to remove, written as a stamped change file.
 
     Assignments stored under a part that is no longer current count as absent, so they
     are never removed and are sent again while the upstream system holds them. The run
     folder also gets a report of the rows read per side and the changes per action.
     """
-    work = run_dir(spark, "user_part_sync")
     held = read_table(spark, data_dir, "user_part")
     side = lambda system: held.where(F.col("system") == system).select(*USER_PART_KEY).distinct()
     old = p.semi(side("SPO"), p.live(read_table(spark, data_dir, "part_master")), {"part": "part_no"})
     read = Observation("user_part_read")
     changes = d.diff(old, side("AMD"), key_only(USER_PART_KEY), observation=read).select(*USER_PART_KEY, "action")
-    log = read_table(spark, data_dir, "batch_log")
-    export = export_changes(spark, changes, [*USER_PART_KEY, "action", "batch"], log, USER_PART_INTERFACE, work)
+    log = batch_log if batch_log is not None else read_table(spark, data_dir, "batch_log")
+    export = export_changes(spark, changes, [*USER_PART_KEY, "action", "batch"], log, USER_PART_INTERFACE, work, manifest_path=manifest_path)
     rows = {name: F.lit(read.get[name]).cast("bigint") for name in ("old_rows", "new_rows")}
     d.change_counts(export.rows).withColumns(rows).write.parquet(f"{work}/report")
+    return export
+
+
+def user_part_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-part assignments to add and to remove downstream, as exported."""
+    export = run_user_part_feed(spark, data_dir, run_dir(spark, "user_part_sync"))
     return export.rows.select(*USER_PART_KEY, "action", "batch")
 
 
@@ -150,3 +157,81 @@ o AS (SELECT DISTINCT spo_user, part FROM user_part
 SELECT spo_user, part, action, (SELECT max(batch) + 1 FROM batch_log) AS batch
 FROM (SELECT *, 'INS' AS action FROM (FROM n EXCEPT FROM o) UNION ALL SELECT *, 'DEL' FROM (FROM o EXCEPT FROM n))
 """
+
+
+# Sources of supply documents and, for each, what it compares besides the quantity.
+SOURCES = {"amd_reqs": (), "on_order": ("part_no", "due_date"), "in_repair": ("repair_date", "due_date")}
+# An order is known by its date, the other documents by their part; either is NULL where it does not count.
+SUPPLY_KEY = ("source", "document_no", "loc_sid", "key_date", "key_part")
+SUPPLY_BODY = ("part_no", "order_date", "quantity", "repair_date", "due_date")
+SUPPLY_SPEC = DiffSpec(
+    keys=SUPPLY_KEY,
+    compare=("quantity",),
+    compare_when=[(lambda new, s=s: new("source") == s, columns) for s, columns in SOURCES.items() if columns],
+    normalize={"quantity": lambda c: F.coalesce(c, F.lit(0))},
+    null_keys=True,
+)
+
+
+def keyed_supply(docs: DataFrame) -> DataFrame:
+    """Supply documents with the columns of their key."""
+    order = F.col("source") == "on_order"
+    return docs.where(F.col("source").isin(list(SOURCES))).withColumns(
+        {"key_date": F.when(order, F.col("order_date")), "key_part": F.when(~order, F.col("part_no"))}
+    )
+
+
+def run_supply_sync(docs: DataFrame, work: str) -> DataFrame:
+    """Sync the requisition, on-order and in-repair masters to their staged snapshots.
+
+    All three are paired in one scan of ``docs``. Writes ``changes``, a new version of
+    the masters under ``supply`` (one folder per source; deleted documents stay, coded
+    'D', returning ones are live again) and ``report`` with the changes per source.
+    """
+    spark = docs.sparkSession
+    docs = keyed_supply(docs)
+    counts = F.when(F.col("side") == "STAGED", True).when((F.col("side") == "STORED") & (F.col("action_code") != "D"), False)
+    columns = [*SUPPLY_KEY, *SUPPLY_BODY]
+    d.changes_in(d.side_by_side(docs, counts, SUPPLY_SPEC, columns), columns, SUPPLY_SPEC).write.parquet(f"{work}/changes")
+    changes = spark.read.parquet(f"{work}/changes")
+
+    masters = docs.where("side = 'STORED'").drop("side")
+    synced = apply_ops.apply_changes(masters, changes, SUPPLY_KEY, soft_delete="action_code", null_keys=True)
+    write_version(synced.drop("key_date", "key_part"), f"{work}/supply", partition_by=("source",))
+    count = lambda source, action: F.count_if((F.col("source") == source) & (F.col("action") == action)).alias(action)
+    found = [F.struct(F.lit(s).alias("source"), *[count(s, a) for a in (INS, UPD, DEL)]) for s in SOURCES]
+    changes.agg(F.array(*found).alias("found")).select(F.inline("found")).write.parquet(f"{work}/report")
+    return changes
+
+
+def supply_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of requisitions, orders and repairs, staged against stored, after syncing all three masters."""
+    changes = run_supply_sync(read_table(spark, data_dir, "supply_doc"), run_dir(spark, "supply_sync"))
+    due = F.when(F.col("source") != "amd_reqs", F.col("due_date")).alias("due_date")
+    return changes.select(
+        F.col("source").alias("job"), "action", "document_no", F.col("key_date").alias("order_date"), "part_no", "loc_sid", "quantity", due
+    )
+
+
+def _documents_sql(rows: str) -> str:
+    return f"""
+SELECT source AS job, document_no, loc_sid, part_no, COALESCE(quantity, 0) AS quantity, repair_date,
+       CASE WHEN source = 'on_order' THEN order_date END AS order_date,
+       CASE WHEN source <> 'amd_reqs' THEN due_date END AS due_date,
+       CASE WHEN source <> 'on_order' THEN part_no END AS key_part
+FROM supply_doc WHERE {rows}"""
+
+
+_SUPPLY_COLUMNS = ("job", "document_no", "order_date", "part_no", "loc_sid", "quantity", "due_date")
+# Reference SQL of the supply documents' changes.
+SUPPLY_SYNC_SQL = f"""
+WITH o AS ({_documents_sql("side = 'STORED' AND action_code <> 'D'")}), n AS ({_documents_sql("side = 'STAGED'")})
+SELECT CASE WHEN n.job IS NULL THEN 'DEL' WHEN o.job IS NULL THEN 'INS' ELSE 'UPD' END AS action,
+       {", ".join(f"CASE WHEN n.job IS NULL THEN o.{c} ELSE n.{c} END AS {c}" for c in _SUPPLY_COLUMNS)}
+FROM o FULL OUTER JOIN n ON o.job = n.job AND o.document_no = n.document_no AND o.loc_sid = n.loc_sid
+  AND o.order_date IS NOT DISTINCT FROM n.order_date AND o.key_part IS NOT DISTINCT FROM n.key_part
+WHERE n.job IS NULL OR o.job IS NULL OR o.quantity <> n.quantity
+   OR (n.job <> 'amd_reqs' AND o.due_date IS DISTINCT FROM n.due_date)
+   OR (n.job = 'on_order' AND o.part_no <> n.part_no)
+   OR (n.job = 'in_repair' AND o.repair_date IS DISTINCT FROM n.repair_date)
+"""

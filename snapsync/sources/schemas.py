@@ -77,4 +77,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("side", S), ("source", S), ("document_no", S), ("loc_sid", L), ("part_no", S), ("order_date", DT),
         ("quantity", I), ("repair_date", DT), ("due_date", DT), ("action_code", S),
     ),
+    "part_factors": _schema(
+        ("side", S), ("part_no", S), ("loc_sid", L), ("cmdmd_rate", D), ("pass_up_rate", D), ("rts", D), ("action_code", S),
+    ),
+    "planning_doc": _schema(
+        ("system", S), ("doc_type", S), ("name", S), ("line", I), ("part", S), ("included_part", S), ("quantity", I),
+        ("begin_date", DT), ("end_date", DT), ("request_type", S), ("location", S), ("proposed_request", I),
+        ("request_date", DT), ("due_date", DT), ("quantity_ordered", I), ("quantity_received", I), ("request_status", S),
+        ("supplier_location", S), *[(f"attribute_{i}", S) for i in range(1, 9)],
+    ),
 }

@@ -8,6 +8,8 @@ all at once and the version being read is never overwritten.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapsync.sources.schemas import SCHEMAS
@@ -56,7 +58,7 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v{version:06d}"
 
 
-def write_version(df: DataFrame, root: str) -> str:
+def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as the next version of the table at ``root``; return its path.
 
     The number follows every version folder, complete or left incomplete by a
@@ -66,7 +68,7 @@ def write_version(df: DataFrame, root: str) -> str:
     spark = df.sparkSession
     have = versions(spark, root, complete_only=False)
     path = version_path(root, (have[-1] + 1) if have else 1)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
 

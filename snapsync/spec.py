@@ -23,6 +23,9 @@ class DiffSpec:
     keys
         Columns that identify a row; matched exactly with ``=``. Each side must
         hold each key at most once.
+    null_keys
+        Whether a NULL in a key column equals a NULL there on the other side. By
+        default it matches nothing, which lets a join reuse a bucketed table.
     compare
         Columns whose difference makes a matched key an update. ``None`` means
         every non-key column that is not in ``ignore``.
@@ -49,6 +52,7 @@ class DiffSpec:
     force_update: Callable[[Getter, Getter], Column] | None = None
     normalize: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     comparators: Mapping[str, Callable[[Column, Column], Column]] = field(default_factory=dict)
+    null_keys: bool = False
 
     def compared_columns(self, columns: Sequence[str]) -> list[str]:
         """Columns compared unconditionally, in table order."""

@@ -13,7 +13,7 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 TABLES = (
     "site_loc job_param batch_log spare_part part_master onhand_detail onhand_master "
-    "override_view transit_feed load_lines person_feed user_master user_part supply_doc"
+    "override_view transit_feed load_lines person_feed user_master user_part supply_doc part_factors planning_doc"
 ).split()
 
 

@@ -23,30 +23,41 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_key_body_mock(spark):
-    old = spark.createDataFrame([("1", "ABC"), ("2", "DEF"), ("3", "GHI"), ("4", "JKL"), ("5", "MNO")], KB)
-    new = spark.createDataFrame([("1", "ABX"), ("3", "GHI"), ("4", "JKL"), ("5", "MNO"), ("6", "PQR")], KB)
+def test_each_outcome_of_a_key(spark):
+    old = spark.createDataFrame([("bolt", "steel"), ("seal", "rubber"), ("pump", "brass"), ("gear", "steel")], KB)
+    new = spark.createDataFrame([("seal", "rubber"), ("gear", "bronze"), ("pump", "Brass"), ("hose", None)], KB)
     got = rows(d.diff(old, new, DiffSpec(keys=("key",))))
-    assert got == [("DEL", "2", "DEF"), ("INS", "6", "PQR"), ("UPD", "1", "ABX")]
-
-
-MOVIE = "id int, title string, director string, actor string, actress string, type string, rating string, daily_rate float"
-
-
-def _movie(i, title, rate=2.5):
-    return (i, title, f"dir{i}", f"actor{i}", f"actress{i}", "drama", "PG", rate)
-
-
-def test_movies_new_side_reversed(spark):
-    # Invented movie rows; the new side is given in descending key order.
-    old = [_movie(i, f"m{i}") for i in (123, 124, 125, 127, 129, 133, 135)]
-    new = [_movie(i, f"m{i}") for i in (123, 124, 129, 131, 133, 136)]
-    new += [_movie(127, "m127 (cut)"), _movie(135, "m135", 3.0)]
-    new.sort(key=lambda r: -r[0])
-    got = d.diff(spark.createDataFrame(old, MOVIE), spark.createDataFrame(new, MOVIE), DiffSpec(keys=("id",)))
-    assert sorted((r["action"], r["id"]) for r in got.collect()) == [
-        ("DEL", 125), ("INS", 131), ("INS", 136), ("UPD", 127), ("UPD", 135)
-    ]
+    assert got == [("DEL", "bolt", "steel"), ("INS", "hose", None), ("UPD", "gear", "bronze"), ("UPD", "pump", "Brass")]
+
+
+NULLABLE = "part string, site int, qty int"
+# A NULL in each part of the key, and in all of it.
+OLD_ROWS = [("a", 1, 1), ("a", None, 2), (None, 1, 3), (None, None, 4), ("b", None, 5)]
+NEW_ROWS = [("a", 1, 1), ("a", None, 9), (None, 1, 3), (None, None, None), (None, 2, 6)]
+NULL_SAFE = DiffSpec(keys=("part", "site"), null_keys=True)
+
+
+def test_null_keys_match_each_other_on_request(spark):
+    old, new = spark.createDataFrame(OLD_ROWS, NULLABLE), spark.createDataFrame(NEW_ROWS, NULLABLE)
+    want = {("UPD", "a", None, 9), ("UPD", None, None, None), ("INS", None, 2, 6), ("DEL", "b", None, 5)}
+    changes = d.diff(old, new, NULL_SAFE)
+    assert {tuple(r) for r in changes.collect()} == want
+    after = apply_ops.apply_changes(old, changes, ("part", "site"), null_keys=True)
+    assert {tuple(r) for r in after.collect()} == set(NEW_ROWS)
+    assert d.diff(after, new, NULL_SAFE).isEmpty()
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan, plan
+
+
+def test_two_snapshots_in_one_table_pair_without_a_join(spark):
+    # The last row is an exact repeat, and the one before belongs to neither side.
+    both = [(False, *r) for r in OLD_ROWS] + [(True, *r) for r in NEW_ROWS] + [(None, "z", 1, 1), (True, "a", 1, 1)]
+    table = spark.createDataFrame(both, f"is_new boolean, {NULLABLE}")
+    columns = ["part", "site", "qty"]
+    changes = d.changes_in(d.side_by_side(table, F.col("is_new"), NULL_SAFE, columns), columns, NULL_SAFE)
+    old, new = spark.createDataFrame(OLD_ROWS, NULLABLE), spark.createDataFrame(NEW_ROWS, NULLABLE)
+    assert sorted(map(str, changes.collect())) == sorted(map(str, d.diff(old, new, NULL_SAFE).collect()))
+    assert "Join" not in changes._jdf.queryExecution().executedPlan().toString()
 
 
 def test_empty_sides(spark):

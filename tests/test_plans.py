@@ -5,10 +5,12 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import sf_dir
 from snapsync.operators import diff as d
 from snapsync.plans import onhand, overrides, parts, people, transit
+from snapsync.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 PAIRS_NODES = ("BroadcastNestedLoopJoin", "CartesianProduct")
@@ -60,3 +62,21 @@ def test_summed_side_partitioning_is_reused_by_the_diff(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # One exchange for the partial sums and one for the master; none added for the join.
     assert text.count("Exchange hashpartitioning") == 2, text
+
+
+@pytest.mark.parametrize(
+    "table, pairs",
+    [
+        ("override_view", lambda rows: overrides.feed_pairs(rows)),
+        ("override_view", lambda rows: d.side_by_side(rows, F.col("system") == "AMD", overrides.SPEC, overrides.COLUMNS)),
+        ("transit_feed", lambda rows: transit.pairs(rows)),
+    ],
+)
+def test_systems_in_one_table_are_paired_in_one_scan_and_one_shuffle(spark, table, pairs):
+    text = plan(pairs(read_table(spark, sf_dir("sf0.001"), table)))
+    assert text.count("FileScan parquet") == 1 and text.count("Exchange ") == 1 and "Join" not in text, text
+
+
+def test_nonzero_groups_of_overrides_need_one_scan(spark):
+    text = plan(overrides.join_exists_nonzero(spark, sf_dir("sf0.001")))
+    assert text.count("FileScan parquet") == 1 and text.count("Exchange ") == 1, text

@@ -91,6 +91,7 @@ def test_export_appends_to_the_shared_manifest(spark):
     import tempfile
 
     from snapsync.plans.feeds import export_changes
+    from snapsync.sources.batches import added_batches
     from snapsync.sources.schemas import SCHEMAS
 
     root = tempfile.mkdtemp(prefix="snapsync-export-")
@@ -98,10 +99,10 @@ def test_export_appends_to_the_shared_manifest(spark):
     changes = spark.createDataFrame([("a", "INS")], "k string, action string")
     shared = f"{root}/batch_log"
     first = export_changes(spark, changes, ["k", "action", "batch"], log, "X", f"{root}/run1", manifest_path=shared)
-    second = export_changes(spark, changes, ["k", "action", "batch"], spark.read.parquet(shared), "X", f"{root}/run2",
+    second = export_changes(spark, changes, ["k", "action", "batch"], added_batches(spark, shared), "X", f"{root}/run2",
                             manifest_path=shared)
     assert (first.batch, second.batch) == (1, 2)
-    assert sorted(r["batch"] for r in spark.read.parquet(shared).collect()) == [1, 2]
+    assert sorted(r["batch"] for r in added_batches(spark, shared).collect()) == [1, 2]
     assert spark.read.text(second.file_path).first()["value"] == '"a", "INS", 2'
 
 
