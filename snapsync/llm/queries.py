@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapsync.llm import bpe, chat, jaccard, language, packing, secrets, shards, token_files, topk, vectors
+from snapsync.llm import align, bpe, chat, jaccard, language, packing, quality, repair, secrets, shards, token_files, topk, vectors
 from snapsync.llm.tokens import tokenizer_file
 from snapsync.session import run_dir
 from snapsync.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +85,22 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings with a cosine of 0.9 or more to each other."""
     stored = spark.read.parquet(table_path(data_dir, "embeddings"))
     return vectors.near_duplicates(stored.select("vec_id", vectors.unit_vector(F.col("embedding")).alias("vector")), cosine=0.9)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is, learned from three quarters of the labels."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    scored = quality.score(docs.select("doc_id", "text"), quality.train(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents' tokens by two tokenizers, aligned by the bytes they cover."""
+    return align.align_tokenizers(_documents(spark, data_dir), tokenizer_file(tokenizers, BYTE_TOKENIZER), tokenizer_file(tokenizers, PIECE_TOKENIZER))
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """What every conversation needs to become well formed, without the turns themselves."""
+    return repair.repair_conversations(conversations).drop("roles", "texts")
