@@ -347,14 +347,24 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 75) -> Data
     """``docs`` with one row of every class of near copies.
 
     Classes are those of ``jaccard_classes``; the row with the smallest ``doc_id``
-    stays. Rows that repeat an id or have none are documents of their own. The rows
-    must come in the same order each time they are read. Columns are those of ``docs``.
+    stays. Rows that repeat an id or have none are documents of their own. Columns are
+    those of ``docs``.
+
+    Rows are known by a hash of their id and text, so it does not matter in which order
+    or split they are read. Should two ids share a hash, their rows all stay.
     """
-    rows = docs.withColumn("__row", F.monotonically_increasing_id())
-    classes = jaccard_classes(rows.select(F.col("__row").alias("doc_id"), "text"), words, percent)
-    classes = classes.select(F.col("doc_id").alias("__row"), "component_id")
-    classes = checkpointed(classes.join(rows.select("__row", "doc_id"), "__row"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "__row")).alias("first")
-    kept = classes.groupBy("component_id").agg(first).select("first.__row")
-    copies = classes.join(kept, "__row", "left_anti").select("__row")
-    return rows.join(copies, "__row", "left_anti").select(*docs.columns)
+    known = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = docs.withColumn("__key", known)
+    classes = jaccard_classes(rows.select(F.col("__key").alias("doc_id"), "text"), words, percent)
+    classes = classes.where("n_shingles > 0").groupBy(F.col("doc_id").alias("__key")).agg(F.min("component_id").alias("class"))
+    ids = F.col("doc_id").cast("long")
+    held = rows.groupBy("__key").agg(F.min(ids).alias("id"), F.max(ids).alias("last"), F.count(ids).alias("named"), F.count(F.lit(1)).alias("rows"))
+    one_id = F.col("id").eqNullSafe(F.col("last")) & F.col("named").isin(0, F.col("rows"))
+    classes = checkpointed(classes.join(held.where(one_id), "__key").select("__key", "class", "id", "rows"))
+    first = classes.groupBy("class").agg(F.min(F.struct(F.col("id").isNull().alias("without_id"), "id", "__key")).alias("first"))
+    first = first.select("first.__key")
+    kept = rows.join(classes.join(first, "__key", "left_anti").select("__key"), "__key", "left_anti")
+    # What is left of a class may still be one row several times over.
+    repeated = classes.where("rows > 1").select("__key")
+    once = kept.join(repeated, "__key", "left_semi").dropDuplicates(["__key"])
+    return kept.join(repeated, "__key", "left_anti").union(once).select(*docs.columns)

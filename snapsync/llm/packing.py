@@ -5,8 +5,9 @@ sweep from small to large gives every gap the largest document that is still
 free and fits, so a document gets the smallest gap left for it. Within a task
 the sweep is a running count of free documents; what a task cannot match meets
 the later gaps by its rank in that count. Gaps then shrink and the next round
-begins. A round places at most one document per sequence, so the number of
-rounds follows the documents per sequence, not the size of the corpus.
+begins. A round places at most one item per sequence. Where there are many more
+short documents than gaps for them, runs of these are packed as one item, so a
+sequence takes few rounds to fill however short its documents are.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ from pyspark.sql import functions as F
 from snapsync.llm.tokens import shared_tokenizer, word_token_ids
 from snapsync.session import checkpointed
 
+# Parts of the capacity: up to which length a document is short, and how long runs of short ones get.
+# The shortest documents, one small run for each sequence, fill small gaps.
+SHORT, RUN, SMALL_RUN = 16, 8, 32
+# More short documents than this for every sequence are packed in runs.
+SINGLE = 8
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _SWEPT = "doc long, length long, seq long, gap long, part int, depth long"
 
@@ -175,10 +181,28 @@ def best_fit(items: DataFrame, capacity: int) -> DataFrame:
     total length needs, with the longest items. When nothing fits any more, new
     ones are filled with the remaining items in a row.
     """
-    found = []
     ranked = _running(items)
-    total = items.agg(F.sum("length")).first()[0] or 0
-    opened = -(-total // capacity)
+    total, short = items.agg(F.sum("length"), F.count_if(F.col("length") <= capacity // SHORT)).first()
+    opened = -(-(total or 0) // capacity)
+    if short <= SINGLE * opened:
+        return _best_fit(ranked, opened, capacity)
+    # Short items follow each other in rank, and so do those of a run.
+    in_run = F.col("length") <= capacity // SHORT
+    small = max(1, capacity // SMALL_RUN)
+    width = F.when(F.col("before") < total - opened * small, max(1, capacity // RUN)).otherwise(small)
+    short_items = ranked.where(in_run).withColumn("run", F.struct(width.alias("width"), F.floor(F.col("before") / width).alias("number")))
+    runs = short_items.groupBy("run").agg(F.min("before").alias("begin"), F.min_by("doc", "rank").alias("doc"), F.sum("length").alias("length"))
+    runs = checkpointed(runs)
+    mixed = _running(ranked.where(~in_run).select("doc", "length").union(runs.select("doc", "length")))
+    places = checkpointed(_best_fit(mixed, opened, capacity))
+    inside = places.join(runs.select("run", "begin", "doc"), "doc").select("run", "begin", "sequence_id", "offset")
+    inside = short_items.join(inside, "run").select("doc", "sequence_id", (F.col("offset") + F.col("before") - F.col("begin")).alias("offset"))
+    return places.join(runs.select("doc"), "doc", "left_anti").union(inside)
+
+
+def _best_fit(ranked: DataFrame, opened: int, capacity: int) -> DataFrame:
+    """``best_fit`` of items from ``_running``, beginning with ``opened`` sequences."""
+    found = []
     first = F.col("rank") < opened
     found.append(ranked.where(first).select("doc", F.col("rank").alias("sequence_id"), F.lit(0).cast("long").alias("offset")))
     gaps = ranked.where(first & (F.col("length") < capacity)).select(F.col("rank").alias("seq"), (capacity - F.col("length")).alias("gap"))

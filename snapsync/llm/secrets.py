@@ -208,13 +208,15 @@ def mask_secrets(docs: DataFrame, model: list[float], margin: float = MARGIN) ->
     """``docs`` with every secret in ``text`` replaced by ``[SECRET]``.
 
     Overlapping spans are replaced as one. ``n_chars``, where there is one, follows
-    the new text. Texts without secrets, null ones included, stay as they are.
+    the new text. Texts without secrets, null ones included, stay as they are, and so
+    do all other columns, whatever their names.
     """
-    found = find_secrets(docs.withColumn("__text", F.col("text")), model, margin)
+    found = find_secrets(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text"), model, margin)
     mask = lambda at, s: F.when(s["begin"] >= at, F.lit(MASK)).otherwise("")
     masked = _replaced(F.col("text"), F.col("spans"), mask)
-    masked = found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text")))
+    changed = F.size("spans") > 0
+    masked = found.withColumn("text", F.when(changed, masked).otherwise(F.col("text")))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        masked = masked.withColumn("n_chars", F.when(F.size("spans") > 0, F.char_length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return masked.select(*docs.columns)
+        new["n_chars"] = F.when(changed, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+    return masked.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
