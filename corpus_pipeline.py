@@ -7,6 +7,7 @@ documents with the columns they came with. Empty tables pass through all stages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapsync.llm import jaccard, language, packing, secrets
 from snapsync.llm.queries import WORD_TOKENIZER
@@ -17,8 +18,9 @@ from snapsync.sources.tables import table_path
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter and those unlike every language among the labelled ones."""
-    found = language.identify(docs, language.train(docs))
-    return found.where("not rejected").select(*docs.columns)
+    # The rows travel in a column of their own, so that the verdict replaces none of theirs.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    return language.identify(rows, language.train(docs)).where("not rejected").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
