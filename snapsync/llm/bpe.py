@@ -28,6 +28,10 @@ from pyspark.sql import types as T
 
 from snapsync.llm.tokens import PieceCoder, piece_ids, shared_tokenizer, spaced_pieces
 
+# What a worker remembers at most: pieces of text, and whether a state has an arc.
+PIECES, STEPS = 400_000, 250_000
+# Bytes of text encoded, and texts decoded, at once.
+SLICE, ROWS = 1 << 20, 1000
 # How byte-level tokenizers split a text before the merges: endings after an apostrophe,
 # letters, digits and other signs, each with the space before it, and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -75,7 +79,8 @@ class MergeAutomaton:
         self.rank: dict[int, int] = {}
         self.halves: dict[int, tuple[int, int]] = {}
         self.cuts: dict[tuple[int, int], int] = {}
-        self._steps: dict[tuple[int, int], bool] = {}
+        # By both tokens in one number.
+        self._steps: dict[int, bool] = {}
         for i, label in self.labels.items():
             if len(label) == 1:
                 self.arcs[label], self.rank[i] = i, -1
@@ -96,9 +101,11 @@ class MergeAutomaton:
 
     def step(self, last: int, arc: int) -> bool:
         """Whether the state behind token ``last`` has an arc of token ``arc``."""
-        known = self._steps.get((last, arc))
+        known = self._steps.get(last << 32 | arc)
         if known is None:
-            known = self._steps[last, arc] = self._has_arc(last, arc)
+            if len(self._steps) >= STEPS:
+                self._steps.clear()
+            known = self._steps[last << 32 | arc] = self._has_arc(last, arc)
         return known
 
     def _has_arc(self, last: int, arc: int) -> bool:
@@ -118,19 +125,23 @@ class MergeAutomaton:
 
     def encode_word(self, word: bytes) -> list[int]:
         """Token ids of a word that no split divides."""
-        reached: list[int | None] = [None] * (len(word) + 1)
-        arcs, step = self.arcs, self.step
-        for i in range(len(word)):
+        size = len(word)
+        reached: list[int | None] = [None] * (size + 1)
+        arc_of, known, step = self.arcs.get, self._steps.get, self.step
+        for i in range(size):
             last = reached[i]
             if i and last is None:
                 continue
-            for j in range(i + 1, len(word) + 1):
-                arc = arcs.get(word[i:j])
+            state = last << 32 if i else 0
+            for j in range(i + 1, size + 1):
+                arc = arc_of(word[i:j])
                 if arc is None:
                     break
-                if arc >= 0 and reached[j] is None and (i == 0 or step(last, arc)):
-                    reached[j] = arc
-        ids, at = [], len(word)
+                if arc >= 0 and reached[j] is None:
+                    open_ = True if i == 0 else known(state | arc)
+                    if open_ or (open_ is None and step(last, arc)):
+                        reached[j] = arc
+        ids, at = [], size
         while at:
             ids.append(reached[at])
             at -= len(self.labels[reached[at]])
@@ -142,7 +153,7 @@ class TextCoder:
 
     def __init__(self, tokenizer: str):
         self.automaton = MergeAutomaton(tokenizer)
-        self.word = functools.lru_cache(maxsize=200_000)(lambda w: np.array(self.automaton.encode_word(w.encode()), "<u4").tobytes())
+        self.word = functools.lru_cache(maxsize=100_000)(lambda w: np.array(self.automaton.encode_word(w.encode()), "<u4").tobytes())
         self.split = regex.compile(SPLIT)
         names = sorted(self.automaton.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
@@ -160,7 +171,7 @@ class TextCoder:
 
 @functools.lru_cache(maxsize=2)
 def _coder(tokenizer: str) -> PieceCoder:
-    return PieceCoder(TextCoder(tokenizer).encode)
+    return PieceCoder(TextCoder(tokenizer).encode, PIECES)
 
 
 @functools.lru_cache(maxsize=2)
@@ -180,7 +191,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
         for batch in batches:
-            for first, ids, bounds in piece_ids(batch.column(1), coder, spaced_pieces):
+            for first, ids, bounds in piece_ids(batch.column(1), coder, spaced_pieces, SLICE):
                 rows = batch.column(0).slice(first, len(bounds) - 1)
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([rows, lists], names=["doc_id", "ids"])
@@ -200,7 +211,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         label = _labels(shared.value).__getitem__
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
             lists = batch.column(at)
             bounds, ids = np.asarray(lists.offsets).tolist(), np.asarray(lists.values)
             texts = [b"".join(map(label, ids[a:b].tolist())).decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:])]

@@ -78,6 +78,7 @@ class PieceCoder:
     """Turns pieces of text into values, remembering them by their hash."""
 
     encode: Callable[[list[str]], list]
+    most: int = REMEMBERED
 
     def __post_init__(self) -> None:
         self.known: dict[int, object] = {}
@@ -89,7 +90,7 @@ class PieceCoder:
         values = list(map(self.known.get, keys))
         new = [i for i, v in enumerate(values) if v is None]
         if new:
-            if len(self.known) + len(new) > REMEMBERED:
+            if len(self.known) + len(new) > self.most:
                 self.known.clear()
             at = first[new]
             texts = [part.data[a:b].tobytes().decode() for a, b in zip(starts[at].tolist(), (starts[at] + lengths[at]).tolist())]
@@ -114,14 +115,14 @@ def _word_coder(tokenizer: str) -> PieceCoder:
 
 
 def piece_ids(
-    texts: pa.Array, coder: PieceCoder, pieces: Callable[[tx.Slice], tuple[np.ndarray, np.ndarray]]
+    texts: pa.Array, coder: PieceCoder, pieces: Callable[[tx.Slice], tuple[np.ndarray, np.ndarray]], max_bytes: int = 4 << 20
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Slices of texts as (first row, ids end to end, where each text's ids begin).
 
     ``pieces`` cuts the texts, and ``coder`` turns a piece into its ids as little-endian
     32-bit numbers. A null text has no ids.
     """
-    for part in tx.slices(texts):
+    for part in tx.slices(texts, max_bytes):
         starts, lengths = pieces(part)
         values, own = coder(part, starts, lengths)
         pool = np.frombuffer(b"".join(values), "<u4")
