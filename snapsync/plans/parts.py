@@ -385,10 +385,12 @@ def part_feed_rows(master: DataFrame, staged: DataFrame, as_of) -> DataFrame:
 
 
 def spo_part_feed(spark: SparkSession, data_dir: str, work: str, as_of=None, batch: int | None = None,
-                  master: DataFrame | None = None, batch_log: DataFrame | None = None, manifest_path: str | None = None):
+                  master: DataFrame | None = None, batch_log: DataFrame | None = None, manifest_path: str | None = None,
+                  as_records: bool = False):
     """Feed part changes downstream; returns the export (stamped rows, batch, file and log paths).
 
-    ``master`` and ``batch_log`` default to the stored tables.
+    ``master`` and ``batch_log`` default to the stored tables. ``as_records`` writes the
+    change file that ``imports.import_part_files`` reads.
     """
     if as_of is None:
         as_of = staged_as_of(spark, data_dir)
@@ -397,7 +399,7 @@ def spo_part_feed(spark: SparkSession, data_dir: str, work: str, as_of=None, bat
     log = batch_log if batch_log is not None else read_table(spark, data_dir, "batch_log")
     return export_changes(
         spark, part_feed_rows(master, read_table(spark, data_dir, "spare_part"), as_of), FEED_COLUMNS, log,
-        PART_INTERFACE, work, date_pattern="dd-MMM-yyyy", batch=batch, manifest_path=manifest_path,
+        PART_INTERFACE, work, date_pattern="dd-MMM-yyyy", batch=batch, manifest_path=manifest_path, as_records=as_records,
     )
 
 
