@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 
 from snapsync.llm.tokens import PieceCoder, piece_ids, shared_tokenizer, spaced_pieces
 
-# What a worker remembers at most: pieces of text, and whether a state has an arc.
-PIECES, STEPS = 400_000, 250_000
+# What a worker remembers at most: pieces of text, words, and whether a state has an arc.
+PIECES, WORDS, STEPS = 800_000, 50_000, 150_000
 # Bytes of text encoded, and texts decoded, at once.
 SLICE, ROWS = 1 << 20, 1000
 # How byte-level tokenizers split a text before the merges: endings after an apostrophe,
@@ -153,7 +153,7 @@ class TextCoder:
 
     def __init__(self, tokenizer: str):
         self.automaton = MergeAutomaton(tokenizer)
-        self.word = functools.lru_cache(maxsize=100_000)(lambda w: np.array(self.automaton.encode_word(w.encode()), "<u4").tobytes())
+        self.word = functools.lru_cache(maxsize=WORDS)(lambda w: np.array(self.automaton.encode_word(w.encode()), "<u4").tobytes())
         self.split = regex.compile(SPLIT)
         names = sorted(self.automaton.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None

@@ -13,7 +13,6 @@ import functools
 import os
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -73,30 +72,50 @@ def spaced_pieces(part: tx.Slice) -> tuple[np.ndarray, np.ndarray]:
     return cuts[:-1], np.diff(cuts)
 
 
-@dataclass
+def _gather(ids: np.ndarray, begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The runs of ``ids`` at the given places, end to end."""
+    ends = count.cumsum()
+    return ids[np.repeat(begin - (ends - count), count) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class PieceCoder:
-    """Turns pieces of text into values, remembering them by their hash."""
+    """Turns pieces of text into ids, remembering them by their hash.
 
-    encode: Callable[[list[str]], list]
-    most: int = REMEMBERED
+    ``encode`` gives each text's ids as little-endian 32-bit numbers. What is remembered
+    lies in arrays sorted by hash: a few dozen bytes a piece, where Python objects take
+    some two hundred. Of more than ``most`` pieces only those in use are kept.
+    """
 
-    def __post_init__(self) -> None:
-        self.known: dict[int, object] = {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = REMEMBERED):
+        self.encode, self.most = encode, most
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.begin, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def __call__(self, part: tx.Slice, starts: np.ndarray, lengths: np.ndarray) -> tuple[list, np.ndarray]:
-        """Values of the distinct pieces, and for each piece which of them is its own."""
+    def __call__(self, part: tx.Slice, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pieces' ids end to end, and how many each piece has."""
         distinct, first, own = np.unique(tx.span_hashes(part.data, starts, lengths), return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        values = list(map(self.known.get, keys))
-        new = [i for i, v in enumerate(values) if v is None]
-        if new:
-            if len(self.known) + len(new) > self.most:
-                self.known.clear()
-            at = first[new]
-            texts = [part.data[a:b].tobytes().decode() for a, b in zip(starts[at].tolist(), (starts[at] + lengths[at]).tolist())]
-            for i, value in zip(new, self.encode(texts)):
-                values[i] = self.known[keys[i]] = value
-        return values, own
+        known = np.isin(distinct, self.hashes, assume_unique=True)
+        if not known.all():
+            if len(self.hashes) + np.count_nonzero(~known) > self.most:
+                self._keep(np.searchsorted(self.hashes, distinct[known]))
+            at = first[~known]
+            spans = zip(starts[at].tolist(), (starts[at] + lengths[at]).tolist())
+            self._learn(distinct[~known], self.encode([part.data[a:b].tobytes().decode() for a, b in spans]))
+        place = np.searchsorted(self.hashes, distinct)[own]
+        return _gather(self.ids, self.begin[place], self.count[place]), self.count[place]
+
+    def _keep(self, places: np.ndarray) -> None:
+        self.ids = _gather(self.ids, self.begin[places], self.count[places])
+        self.hashes, self.count = self.hashes[places], self.count[places]
+        self.begin = self.count.cumsum() - self.count
+
+    def _learn(self, hashes: np.ndarray, values: list[bytes]) -> None:
+        count = np.fromiter(map(len, values), np.int64, len(values)) // 4
+        places = np.searchsorted(self.hashes, hashes)
+        self.begin = np.insert(self.begin, places, len(self.ids) + count.cumsum() - count)
+        self.count = np.insert(self.count, places, count)
+        self.hashes = np.insert(self.hashes, places, hashes)
+        self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(values), "<u4")))
 
 
 @functools.lru_cache(maxsize=2)
@@ -119,18 +138,12 @@ def piece_ids(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Slices of texts as (first row, ids end to end, where each text's ids begin).
 
-    ``pieces`` cuts the texts, and ``coder`` turns a piece into its ids as little-endian
-    32-bit numbers. A null text has no ids.
+    ``pieces`` cuts the texts. A null text has no ids.
     """
     for part in tx.slices(texts, max_bytes):
         starts, lengths = pieces(part)
-        values, own = coder(part, starts, lengths)
-        pool = np.frombuffer(b"".join(values), "<u4")
-        sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
-        begin = (sizes.cumsum() - sizes)[own]
-        count = sizes[own]
+        ids, count = coder(part, starts, lengths)
         ends = np.concatenate(([0], count.cumsum()))
-        ids = pool[np.repeat(begin - ends[:-1], count) + np.arange(ends[-1])]
         yield part.first, ids, ends[np.searchsorted(starts, part.bounds)]
 
 
