@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from snapsync.llm.tokens import PieceCoder, piece_ids, shared_tokenizer, spaced_pieces
 
 # What a worker remembers at most: pieces of text, words, and whether a state has an arc.
-PIECES, WORDS, STEPS = 800_000, 50_000, 150_000
+PIECES, WORDS, STEPS = 800_000, 100_000, 150_000
 # Bytes of text encoded, and texts decoded, at once.
 SLICE, ROWS = 1 << 20, 1000
 # How byte-level tokenizers split a text before the merges: endings after an apostrophe,
