@@ -1,36 +1,27 @@
-"""Packing tokenized documents into sequences of fixed capacity by bulk-synchronous best fit.
-
-Documents and the gaps of open sequences are sorted by size over all tasks. A
-sweep from small to large gives every gap the largest document that is still
-free and fits, so a document gets the smallest gap left for it. Within a task
-the sweep is a running count of free documents; what a task cannot match meets
-the later gaps by its rank in that count. Gaps then shrink and the next round
-begins. A round places at most one item per sequence. Where there are many more
-short documents than gaps for them, runs of these are packed as one item, so a
-sequence takes few rounds to fill however short its documents are.
+"""Packing tokenized documents into sequences of fixed capacity by best fit.
+
+Best fit only asks how long items are. Spark counts the items of every length,
+of which there are at most as many as a sequence has places. From these counts
+follows which ranges of sequences take how many items of each length, and every
+item finds its place by its number among the items of its length. So the same few
+steps pack any number of documents, however long or short they are.
 """
 
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.llm.tokens import shared_tokenizer, word_token_ids
 from snapsync.session import checkpointed
 
-# Parts of the capacity: up to which length a document is short, and how long runs of short ones get.
-# The shortest documents, one small run for each sequence, fill small gaps.
-SHORT, RUN, SMALL_RUN = 16, 8, 32
-# More short documents than this for every sequence are packed in runs.
-SINGLE = 8
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_SWEPT = "doc long, length long, seq long, gap long, part int, depth long"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -64,171 +55,81 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, _PIECES)
 
 
-def _whole(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
-    """The columns of a task's rows."""
-    found = [b for b in batches if b.num_rows]
-    if not found:
-        return []
-    table = pa.Table.from_batches(found)
-    return [table.column(i).to_numpy() for i in range(table.num_columns)]
+def _matched(counts: list[tuple[int, int]], capacity: int) -> np.ndarray:
+    """Where the items of every length go: best fit, from the longest length to the shortest.
 
+    ``counts`` has a length and its number of items per row, the longest first.
+    Sequences with equal gaps are kept as ranges, so the work grows with the number
+    of lengths, not of items. Returns a row per range that takes items of one
+    length: the number of items placed before, the first sequence, how many items
+    each sequence takes and the offset of its first.
+    """
+    gaps: list[int] = []
+    ranges: dict[int, list[tuple[int, int]]] = {}
+
+    def leave(gap: int, first: int, n: int) -> None:
+        if gap and n:
+            if gap not in ranges:
+                insort(gaps, gap)
+            ranges.setdefault(gap, []).append((first, n))
+
+    steps, placed, opened = [], 0, 0
+    for length, left in counts:
+        while left:
+            at = bisect_left(gaps, length)
+            if at == len(gaps):
+                fresh = -(-left // (capacity // length))
+                leave(capacity, opened, fresh)
+                opened += fresh
+            gap = gaps[at]
+            first, n = ranges[gap].pop()
+            if not ranges[gap]:
+                del ranges[gap], gaps[at]
+            # The gap that an item leaves is the smallest for the next one, as long as that fits.
+            each = min(gap // length, left)
+            used = min(n, left // each)
+            steps.append((placed, first, each, capacity - gap))
+            leave(gap, first + used, n - used)
+            leave(gap - each * length, first, used)
+            placed, left = placed + each * used, left - each * used
+    return np.array(steps, np.int64).reshape(-1, 4)
 
-def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match the documents and gaps of one range of sizes, sorted by size with documents first.
 
-    A document raises the count of free documents, a gap takes the last free one
-    and lowers it. Gaps that find none and documents that stay free are numbered
-    in order, for the ranges before and after this one.
-    """
-    columns = _whole(batches)
-    if not columns:
-        return
-    size, is_gap, key = columns
-    free = np.cumsum(1 - 2 * is_gap.astype(np.int64))
-    level = free + is_gap
-    order = np.argsort(level, kind="stable")
-    ahead, behind = order[:-1], order[1:]
-    hit = (level[ahead] == level[behind]) & (is_gap[ahead] == 0) & (is_gap[behind] == 1)
-    doc, gap = ahead[hit], behind[hit]
-    alone = np.ones(len(size), bool)
-    alone[doc] = alone[gap] = False
-    gaps, docs = np.flatnonzero(alone & (is_gap == 1)), np.flatnonzero(alone & (is_gap == 0))
-    d, g = np.concatenate((doc, docs)), np.concatenate((gap, gaps))
-    none = lambda n: pa.nulls(n, pa.int64())
-    chunks = lambda *parts: pa.concat_arrays([pa.array(p) if isinstance(p, np.ndarray) else p for p in parts])
-    n, m, k = len(doc), len(docs), len(gaps)
-    yield pa.RecordBatch.from_arrays(
-        [
-            chunks(key[d], none(k)), chunks(size[d], none(k)),
-            chunks(key[gap], none(m), key[gaps]), chunks(size[gap], none(m), size[gaps]),
-            pa.array(np.full(n + m + k, TaskContext.get().partitionId(), np.int32)),
-            chunks(none(n), np.arange(m), np.arange(k)),
-        ],
-        names=["doc", "length", "seq", "gap", "part", "depth"],
-    )
-
-
-def _by_part(values: dict[int, int], part: str = "part") -> Column:
-    """A number for each task of a sorted frame, looked up by the task's index."""
-    listed = F.lit([values.get(p, 0) for p in range(max(values, default=0) + 1)])
-    return F.get(listed, F.col(part)).cast("long")
-
-
-def _matched(docs: DataFrame, gaps: DataFrame) -> DataFrame:
-    """Documents (doc, length) and gaps (seq, gap), each gap with the document it takes, if any."""
-    both = docs.select(F.col("length").alias("size"), F.lit(0).alias("is_gap"), F.col("doc").alias("key")).union(
-        gaps.select("gap", F.lit(1), "seq")
-    )
-    order = ["size", "is_gap", "key"]
-    swept = both.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_sweep, _SWEPT)
-    swept = checkpointed(swept)
-    left = swept.where(F.col("depth").isNotNull()).groupBy("part")
-    left = left.agg(F.count("seq").alias("gaps"), F.count("doc").alias("docs")).orderBy("part").collect()
-    height, before, after = 0, {}, {}
-    for part in left:
-        before[part["part"]] = height
-        after[part["part"]] = max(0, height - part["gaps"])
-        height = after[part["part"]] + part["docs"]
-    rank = F.when(F.col("seq").isNotNull(), _by_part(before) - F.col("depth")).otherwise(_by_part(after) + F.col("depth") + 1)
-    open_ = swept.where(F.col("depth").isNotNull()).withColumn("rank", rank)
-    # Of one rank, a task has at most one gap and then one document.
-    in_order = "over (partition by rank order by part, seq is null)"
-    open_ = open_.select(
-        "*", F.expr(f"lead(seq) {in_order}").alias("next_seq"), F.expr(f"lead(gap) {in_order}").alias("next_gap"),
-        F.expr(f"lag(doc) {in_order}").alias("last_doc"),
-    )
-    taken = F.col("seq").isNotNull() & F.col("last_doc").isNotNull() & (F.col("rank") > 0)
-    open_ = open_.where(~taken).select(
-        "doc", "length", F.coalesce("seq", "next_seq").alias("seq"), F.coalesce("gap", "next_gap").alias("gap")
-    )
-    return checkpointed(swept.where(F.col("depth").isNull()).select("doc", "length", "seq", "gap").union(open_))
-
-
-def _running(docs: DataFrame) -> DataFrame:
-    """Documents from the longest to the shortest, with the number and the total length of those before."""
+def best_fit(items: DataFrame, capacity: int) -> DataFrame:
+    """Place items in as few sequences of ``capacity`` as best fit can, the longest items first.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = total = 0
-        part = TaskContext.get().partitionId()
+    ``items`` has a unique ``doc`` (long) and a ``length`` from 1 to ``capacity``; it
+    is read twice and must hold the same rows each time. Returns ``doc``,
+    ``sequence_id`` and ``offset``; the items of a sequence follow each other from
+    offset 0 without gaps.
+    """
+    # Items of one length are numbered block by block, so that no task has all of a common length.
+    blocks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    items = items.select("doc", "length", F.pmod(F.xxhash64("doc"), F.lit(blocks)).alias("block"))
+    sizes = checkpointed(items.groupBy("length", "block").agg(F.count(F.lit(1)).alias("n")))
+    counts = [tuple(r) for r in sizes.groupBy("length").agg(F.sum("n")).orderBy(F.desc("length")).collect()]
+    longer = np.zeros(capacity + 1, np.int64)
+    before = 0
+    for length, n in counts:
+        longer[length], before = before, before + n
+    plan = items.sparkSession.sparkContext.broadcast((longer, _matched(counts, capacity)))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        longer, steps = plan.value
         for batch in batches:
-            length = batch.column(1).to_numpy()
-            sums = total + length.cumsum()
+            length, rank = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            rank = rank + longer[length]
+            placed, first, each, offset = steps[np.searchsorted(steps[:, 0], rank, side="right") - 1].T
+            sequence, inside = np.divmod(rank - placed, each)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(length), part, np.int32)), pa.array(rows + np.arange(len(length))), pa.array(sums - length)],
-                names=["doc", "length", "part", "rank", "before"],
+                [batch.column(0), pa.array(first + sequence), pa.array(offset + inside * length)], names=["doc", "sequence_id", "offset"]
             )
-            rows, total = rows + len(length), total + int(length.sum())
 
-    order = [F.col("length").desc(), F.col("doc")]
-    placed = docs.select("doc", "length").repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = checkpointed(placed.mapInArrow(run, "doc long, length long, part int, rank long, before long"))
-    rows = total = 0
-    rows_before, total_before = {}, {}
-    for part in placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("s")).orderBy("part").collect():
-        rows_before[part["part"]], total_before[part["part"]] = rows, total
-        rows, total = rows + part["n"], total + part["s"]
-    return placed.select(
-        "doc", "length", (F.col("rank") + _by_part(rows_before)).alias("rank"), (F.col("before") + _by_part(total_before)).alias("before")
-    )
-
-
-def best_fit(items: DataFrame, capacity: int) -> DataFrame:
-    """Place items in as few sequences of ``capacity`` as bulk best fit can.
-
-    ``items`` has a unique ``doc`` (long) and a ``length`` from 1 to ``capacity``.
-    Returns ``doc``, ``sequence_id`` and ``offset``; the items of a sequence follow
-    each other from offset 0 without gaps. As many sequences are opened as the
-    total length needs, with the longest items. When nothing fits any more, new
-    ones are filled with the remaining items in a row.
-    """
-    ranked = _running(items)
-    total, short = items.agg(F.sum("length"), F.count_if(F.col("length") <= capacity // SHORT)).first()
-    opened = -(-(total or 0) // capacity)
-    if short <= SINGLE * opened:
-        return _best_fit(ranked, opened, capacity)
-    # Short items follow each other in rank, and so do those of a run.
-    in_run = F.col("length") <= capacity // SHORT
-    small = max(1, capacity // SMALL_RUN)
-    width = F.when(F.col("before") < total - opened * small, max(1, capacity // RUN)).otherwise(small)
-    short_items = ranked.where(in_run).withColumn("run", F.struct(width.alias("width"), F.floor(F.col("before") / width).alias("number")))
-    runs = short_items.groupBy("run").agg(F.min("before").alias("begin"), F.min_by("doc", "rank").alias("doc"), F.sum("length").alias("length"))
-    runs = checkpointed(runs)
-    mixed = _running(ranked.where(~in_run).select("doc", "length").union(runs.select("doc", "length")))
-    places = checkpointed(_best_fit(mixed, opened, capacity))
-    inside = places.join(runs.select("run", "begin", "doc"), "doc").select("run", "begin", "sequence_id", "offset")
-    inside = short_items.join(inside, "run").select("doc", "sequence_id", (F.col("offset") + F.col("before") - F.col("begin")).alias("offset"))
-    return places.join(runs.select("doc"), "doc", "left_anti").union(inside)
-
-
-def _best_fit(ranked: DataFrame, opened: int, capacity: int) -> DataFrame:
-    """``best_fit`` of items from ``_running``, beginning with ``opened`` sequences."""
-    found = []
-    first = F.col("rank") < opened
-    found.append(ranked.where(first).select("doc", F.col("rank").alias("sequence_id"), F.lit(0).cast("long").alias("offset")))
-    gaps = ranked.where(first & (F.col("length") < capacity)).select(F.col("rank").alias("seq"), (capacity - F.col("length")).alias("gap"))
-    docs = ranked.where(~first).select("doc", "length")
-    while not docs.isEmpty():
-        state = _matched(docs, gaps)
-        placed = state.where(F.col("doc").isNotNull() & F.col("seq").isNotNull())
-        gaps = state.where(F.col("seq").isNotNull()).select("seq", (F.col("gap") - F.coalesce("length", F.lit(0))).alias("gap")).where("gap > 0")
-        docs = state.where(F.col("seq").isNull()).select("doc", "length")
-        if not placed.isEmpty():
-            found.append(placed.select("doc", F.col("seq").alias("sequence_id"), (capacity - F.col("gap")).alias("offset")))
-            continue
-        # Fill new sequences with runs of items; one that would cross an end waits for a gap.
-        ranked = _running(docs).withColumn("run", F.expr(f"before div {capacity}"))
-        inside = F.expr(f"(before + length - 1) div {capacity} = run")
-        runs = ranked.where(inside).groupBy("run").agg(F.min("before").alias("begin"), F.max(F.col("before") + F.col("length")).alias("end"))
-        runs = checkpointed(runs)
-        seq = F.col("run") + opened
-        found.append(ranked.where(inside).join(runs, "run").select("doc", seq.alias("sequence_id"), (F.col("before") - F.col("begin")).alias("offset")))
-        fresh = runs.select(seq.alias("seq"), (capacity - F.col("end") + F.col("begin")).alias("gap")).where("gap > 0")
-        gaps, docs = gaps.union(fresh), ranked.where(~inside).select("doc", "length")
-        opened += (runs.agg(F.max("run")).first()[0] or 0) + 1
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    earlier = F.expr("sum(n) over (partition by length order by block) - n")
+    numbered = items.withColumn("number", F.expr("row_number() over (partition by length, block order by doc)"))
+    ranked = numbered.join(sizes.select("length", "block", earlier.alias("earlier")), ["length", "block"])
+    ranked = ranked.select("doc", F.col("length").cast("long"), (F.col("earlier") + F.col("number") - 1).alias("rank"))
+    return ranked.mapInArrow(place, "doc long, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:

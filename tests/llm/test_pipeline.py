@@ -81,3 +81,25 @@ def test_many_short_items_fill_sequences_in_few_rounds(spark, monkeypatch, lengt
             at += length
         assert at <= 4096
     assert len(sequences) <= -(-sum(lengths) // 4096) + 1
+
+
+def test_packing_is_best_fit_in_the_same_few_steps_for_any_lengths(spark, rng, monkeypatch):
+    stored = []
+    checkpointed = packing.checkpointed
+    monkeypatch.setattr(packing, "checkpointed", lambda df: stored.append(1) or checkpointed(df))
+    lengths = [rng.randint(1, 100) for _ in range(300)] + [7] * 200
+    items = spark.createDataFrame(list(enumerate(lengths)), "doc long, length long")
+    placed = {r["doc"]: (r["sequence_id"], r["offset"]) for r in packing.best_fit(items, 100).collect()}
+    assert len(stored) == 1 and sorted(placed) == list(range(500))
+    # One item after another, each into the smallest gap that holds it.
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        fitting = [g for g in gaps if g >= length]
+        if fitting:
+            gaps.remove(min(fitting))
+        gaps.append(min(fitting, default=100) - length)
+    ends = {}
+    for doc, (sequence, offset) in sorted(placed.items(), key=lambda p: p[1]):
+        assert offset == ends.get(sequence, 0)
+        ends[sequence] = offset + lengths[doc]
+    assert sorted(100 - end for end in ends.values()) == sorted(gaps)
