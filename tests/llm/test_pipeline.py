@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from snapsync.llm import jaccard, packing
+from snapsync.session import shared_root
 
 OWN = "doc_id long, text string, lang string, source string, n_chars long, score string, rejected string, spans string, base_spans string, row int, lang_pred int"
 
@@ -103,3 +104,13 @@ def test_packing_is_best_fit_in_the_same_few_steps_for_any_lengths(spark, rng, m
         assert offset == ends.get(sequence, 0)
         ends[sequence] = offset + lengths[doc]
     assert sorted(100 - end for end in ends.values()) == sorted(gaps)
+
+
+def test_packing_keeps_few_tables_in_the_checkpoint_folder(spark, rng):
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 3000))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    folder = shared_root(spark) and spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    packed = corpus_pipeline.sequences(spark, docs, "")
+    assert {r["doc_id"] for r in packed.collect()} == set(range(60))
+    assert len(set(os.listdir(folder)) - before) <= 2
