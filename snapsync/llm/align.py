@@ -6,7 +6,8 @@ overlap: these are the links. Where tokens of both end together, a group of toke
 ends; the products of the matrices of tokens and groups give the pairs that share one.
 
 Neither tokenizer looks past a space that follows a solid character, so texts are cut
-there and every distinct piece of a slice is aligned once. How many texts hold a pair of
+there and every distinct piece of a slice is aligned once. A worker remembers the tokens of
+pieces it has met, so those reach the tokenizers once. How many texts hold a pair of
 token ids linked is counted over the whole corpus: slices send their distinct
 pairs, and get back the counts for these alone.
 """
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from snapsync.llm import text as tx
 from snapsync.llm.bpe import token_labels
-from snapsync.llm.tokens import shared_tokenizer, spaced_pieces
+from snapsync.llm.tokens import PieceCoder, gather, shared_tokenizer, spaced_pieces
 from snapsync.session import checkpointed
 
 # Bytes of text that are aligned at once; only a single longer text exceeds it.
@@ -100,9 +101,7 @@ class Vocabulary:
 
     def spelled(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of tokens in a row."""
-        length = self.length[ids]
-        ends = length.cumsum()
-        return self.data[np.repeat(self.begin[ids] - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)]
+        return gather(self.data, self.begin[ids], self.length[ids])
 
 
 class ByteTokenizer:
@@ -117,9 +116,10 @@ class ByteTokenizer:
         self.model.no_padding()
         self.model.encode_special_tokens = True
         self.vocabulary = Vocabulary.of(token_labels(json.loads(tokenizer)))
+        self.coder = PieceCoder(self.encode)
 
-    def encode(self, pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch_fast(pieces, add_special_tokens=False)]
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.model.encode_batch_fast(pieces, add_special_tokens=False)]
 
 
 class PieceTokenizer:
@@ -138,11 +138,12 @@ class PieceTokenizer:
         labels = {i: bytes([int(n[3:5], 16)]) if self.model.is_byte(i) else n.replace(self.SPACE, " ").encode() for i, n in zip(ids, names)}
         self.vocabulary = Vocabulary.of(labels)
         self.space = self.model.piece_to_id(self.SPACE)
+        self.coder = PieceCoder(self.encode)
 
-    def encode(self, pieces: list[str]) -> list[list[int]]:
+    def encode(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces that begin with a space."""
         found = self.model.encode([p[1:] for p in pieces], num_threads=1)
-        return [ids or [self.space] for ids in found]
+        return [np.array(ids or [self.space], "<u4").tobytes() for ids in found]
 
 
 @dataclass
@@ -160,11 +161,6 @@ class Aligned:
     groups: list[str]
 
 
-def _tokens(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    count = np.fromiter(map(len, found), np.int64, len(found))
-    return np.fromiter((i for ids in found for i in ids), np.int64, count.sum()), count
-
-
 def _sound(data: np.ndarray, ends: np.ndarray, spelled: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Whether each piece's tokens spell its bytes."""
     length = np.diff(ends)
@@ -177,20 +173,20 @@ def _sound(data: np.ndarray, ends: np.ndarray, spelled: np.ndarray, sizes: np.nd
     return same
 
 
-def align(pieces: list[str], a: ByteTokenizer, b: PieceTokenizer) -> Aligned:
+def align(part: tx.Slice, starts: np.ndarray, lengths: np.ndarray, a: ByteTokenizer, b: PieceTokenizer) -> Aligned:
     """Align both tokenizers' tokens of every piece. A piece that either of them does not spell has no tokens."""
-    raw = [p.encode() for p in pieces]
-    ends = np.concatenate(([0], np.cumsum([len(r) for r in raw], dtype=np.int64)))
-    data = np.frombuffer(b"".join(raw), np.uint8)
-    (ids_a, n_a), (ids_b, n_b) = _tokens(a.encode(pieces)), _tokens(b.encode(pieces))
-    sound = np.ones(len(pieces), bool)
+    pieces = len(starts)
+    data, ends = gather(part.data, starts, lengths), np.concatenate(([0], lengths.cumsum()))
+    (ids_a, n_a), (ids_b, n_b) = (tokenizer.coder(part, starts, lengths) for tokenizer in (a, b))
+    ids_a, ids_b = ids_a.astype(np.int64), ids_b.astype(np.int64)
+    sound = np.ones(pieces, bool)
     for ids, n, vocabulary in ((ids_a, n_a, a.vocabulary), (ids_b, n_b, b.vocabulary)):
-        piece = np.repeat(np.arange(len(pieces)), n)
-        sizes = np.bincount(piece, vocabulary.length[ids], len(pieces)).astype(np.int64)
+        piece = np.repeat(np.arange(pieces), n)
+        sizes = np.bincount(piece, vocabulary.length[ids], pieces).astype(np.int64)
         sound &= _sound(data, ends, vocabulary.spelled(ids), sizes)
     ids_a, ids_b = ids_a[np.repeat(sound, n_a)], ids_b[np.repeat(sound, n_b)]
     n_a, n_b = n_a * sound, n_b * sound
-    of_a, of_b = np.repeat(np.arange(len(pieces)), n_a), np.repeat(np.arange(len(pieces)), n_b)
+    of_a, of_b = np.repeat(np.arange(pieces), n_a), np.repeat(np.arange(pieces), n_b)
 
     # Links: tokens by bytes times bytes by tokens.
     bytes_a, bytes_b = spans(a.vocabulary.length[ids_a]), spans(b.vocabulary.length[ids_b])
@@ -198,16 +194,18 @@ def align(pieces: list[str], a: ByteTokenizer, b: PieceTokenizer) -> Aligned:
     link_a, link_b = overlap.rows, overlap.column
 
     # Groups end where tokens of both end.
-    both = np.intersect1d(bytes_a.begin[1:], bytes_b.begin[1:])
+    ended = np.zeros((2, bytes_a.begin[-1] + 1), bool)
+    ended[0, bytes_a.begin[1:]] = ended[1, bytes_b.begin[1:]] = True
+    both = np.flatnonzero(ended[0] & ended[1])
     group_a, group_b = np.searchsorted(both, bytes_a.begin[1:]), np.searchsorted(both, bytes_b.begin[1:])
     last = np.searchsorted(bytes_a.begin[1:], both)
-    n_groups = np.bincount(of_a[last], minlength=len(pieces))
+    n_groups = np.bincount(of_a[last], minlength=pieces)
     # Ones times tokens by groups: how many pairs share each group, without listing them.
     size_a, size_b = np.bincount(group_a, minlength=len(both)), np.bincount(group_b, minlength=len(both))
-    n_shared = np.bincount(of_a[last], size_a * size_b, len(pieces)).astype(np.int64)
+    n_shared = np.bincount(of_a[last], size_a * size_b, pieces).astype(np.int64)
     return Aligned(
-        n_a, n_b, n_groups, n_shared, sound, np.searchsorted(of_a[link_a], np.arange(len(pieces) + 1)),
-        ids_a[link_a], ids_b[link_b], _written(ids_a, group_a, of_a, ids_b, group_b, len(pieces)),
+        n_a, n_b, n_groups, n_shared, sound, np.searchsorted(of_a[link_a], np.arange(pieces + 1)),
+        ids_a[link_a], ids_b[link_b], _written(ids_a, group_a, of_a, ids_b, group_b, pieces),
     )
 
 
@@ -221,10 +219,11 @@ def _written(ids_a: np.ndarray, group_a: np.ndarray, of_a: np.ndarray, ids_b: np
     # What follows a token: another of its side, the other side, another group, or the next piece.
     change = np.diff(side, append=-1) != 0
     after = np.where(~change, ",", np.where(side % 2 == 0, "|", ";")).astype(object)
-    after[np.diff(own, append=-1) != 0] = "\n"
+    last = np.diff(own, append=-1) != 0
+    after[last] = "\n"
     lines = "".join([f"{i}{c}" for i, c in zip(ids.tolist(), after.tolist())]).split("\n")
     written = [""] * pieces
-    for p, line in zip(np.unique(own).tolist(), lines):
+    for p, line in zip(own[last].tolist(), lines):
         written[p] = line
     return written
 
@@ -240,7 +239,7 @@ def _rows(batch: pa.RecordBatch, part: tx.Slice, chunk: int, a: ByteTokenizer, b
     """Aligned texts of one slice; the first row also carries the slice's distinct pairs of linked ids."""
     starts, lengths = _cuts(part)
     _, first, own = np.unique(tx.span_hashes(part.data, starts, lengths), return_index=True, return_inverse=True)
-    found = align([part.data[s : s + n].tobytes().decode() for s, n in zip(starts[first].tolist(), lengths[first].tolist())], a, b)
+    found = align(part, starts[first], lengths[first], a, b)
     row = np.searchsorted(part.bounds, starts, "right") - 1
     # A text of one space is an empty one, and one unsound piece leaves a text without tokens.
     good = np.diff(part.bounds) > 1

@@ -72,7 +72,7 @@ def spaced_pieces(part: tx.Slice) -> tuple[np.ndarray, np.ndarray]:
     return cuts[:-1], np.diff(cuts)
 
 
-def _gather(ids: np.ndarray, begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+def gather(ids: np.ndarray, begin: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The runs of ``ids`` at the given places, end to end."""
     ends = count.cumsum()
     return ids[np.repeat(begin - (ends - count), count) + np.arange(ends[-1] if len(ends) else 0)]
@@ -102,10 +102,10 @@ class PieceCoder:
             spans = zip(starts[at].tolist(), (starts[at] + lengths[at]).tolist())
             self._learn(distinct[~known], self.encode([part.data[a:b].tobytes().decode() for a, b in spans]))
         place = np.searchsorted(self.hashes, distinct)[own]
-        return _gather(self.ids, self.begin[place], self.count[place]), self.count[place]
+        return gather(self.ids, self.begin[place], self.count[place]), self.count[place]
 
     def _keep(self, places: np.ndarray) -> None:
-        self.ids = _gather(self.ids, self.begin[places], self.count[places])
+        self.ids = gather(self.ids, self.begin[places], self.count[places])
         self.hashes, self.count = self.hashes[places], self.count[places]
         self.begin = self.count.cumsum() - self.count
 

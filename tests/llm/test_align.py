@@ -8,11 +8,13 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from snapsync.llm import align
+from snapsync.llm import text as tx
 from snapsync.llm.bpe import token_labels
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -67,6 +69,24 @@ def test_alignment_matches_whole_texts(spark, rng, monkeypatch):
     assert [tuple(r[c] for c in columns) for r in got] == _expected(texts)
 
 
+def test_pieces_met_in_an_earlier_slice_are_not_tokenized_again():
+    with open(BYTES, encoding="utf-8") as f, open(PIECES, "rb") as g:
+        models = align.ByteTokenizer(f.read()), align.PieceTokenizer(g.read())
+    met = []
+    for model in models:
+        model.coder.encode = lambda pieces, encode=model.encode: met.extend(pieces) or encode(pieces)
+
+    def pieces_of(text):
+        met.clear()
+        batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text])], names=["doc_id", "text"])
+        for part in tx.slices(batch.column(1), align.SLICE):
+            align._rows(batch, part, 0, *models)
+        return sorted(met)
+
+    assert pieces_of(" the cat sat") == [" cat", " cat", " sat", " sat", " the", " the"]
+    assert pieces_of(" the dog sat") == [" dog", " dog"]
+
+
 def test_tables_without_tokens(spark):
     docs = spark.createDataFrame([(1, None), (1, "")], "doc_id long, text string")
     assert [r["n_links"] for r in align.align_tokenizers(docs, BYTES, PIECES).collect()] == [0, 0]
