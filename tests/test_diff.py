@@ -180,6 +180,17 @@ def test_repeated_key_is_rejected(spark):
         d.assert_unique_keys(df, ["key"])
 
 
+def test_flawed_keys_are_named_by_snapshot(spark):
+    good = spark.createDataFrame([("1", "a"), ("2", "b")], KB)
+    twice = spark.createDataFrame([("1", "a"), ("1", "b")], KB)
+    null = spark.createDataFrame([(None, "a")], KB)
+    d.assert_unique_keys_in({"old": good, "new": good}, ["key"])
+    with pytest.raises(ValueError, match="^new has .*{'key': '1', 'n': 2}"):
+        d.assert_unique_keys_in({"old": good, "new": twice}, ["key"])
+    with pytest.raises(ValueError, match="^old has .*{'key': None, 'n': 1}"):
+        d.assert_unique_keys_in({"old": null, "new": twice}, ["key"])
+
+
 def test_soft_delete_revives_returning_key(spark):
     schema = "k string, v int, action_code string"
     master = spark.createDataFrame([("a", 1, "A"), ("b", 2, "D"), ("c", 3, "A")], schema)
